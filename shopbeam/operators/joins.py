@@ -1,0 +1,25 @@
+"""Join helpers that keep broadcasts behind a size check.
+
+A side is broadcast only when its size is bounded: either by construction
+(a top-n result, a page path given as a parameter) or by a row count
+checked at run time. Past the limit the join is left to the planner, which
+shuffles both sides and, with adaptive execution, splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a looked-up side may have and still be copied to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows of ``small``.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
