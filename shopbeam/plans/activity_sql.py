@@ -75,3 +75,15 @@ FROM ranged WHERE kind = 'click' GROUP BY 1"""
 
 SESSION_LENGTHS_SQL = f"""WITH {_ALL}
 SELECT CAST(min(t) AS DATE) AS day, count(*) AS length FROM all_actions GROUP BY session_id"""
+
+VISIT_ACTION_LOAD_SQL = """SELECT action_id, TRY_CAST(date AS DATE) AS date, user_id, session_id, page_id,
+  TRY_CAST(action_time AS TIMESTAMP) AS action_time, search_keyword,
+  CASE WHEN click_category_id <> -1 THEN click_category_id END AS click_category_id,
+  CASE WHEN click_product_id <> -1 THEN click_product_id END AS click_product_id,
+  list_filter(string_split(order_category_ids, ','), lambda x: x <> '') AS order_category_ids,
+  list_filter(string_split(order_product_ids, ','), lambda x: x <> '') AS order_product_ids,
+  list_filter(string_split(pay_category_ids, ','), lambda x: x <> '') AS pay_category_ids,
+  list_filter(string_split(pay_product_ids, ','), lambda x: x <> '') AS pay_product_ids,
+  city_id
+FROM user_visit_action
+WHERE TRY_CAST(date AS DATE) IS NOT NULL AND TRY_CAST(action_time AS TIMESTAMP) IS NOT NULL"""

@@ -95,3 +95,15 @@ def test_heavy_hitters_bounds(spark, sf001):
             assert abs(got[(date, ad)] - n) <= 0.05 * n
         if n < 0.005 * total:
             assert (date, ad) not in got
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_visit_action_load(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    loaded = JA.visit_action_load(spark, folder, table=f"typed_{folder_name.replace('.', '_')}")
+    assert assert_same(loaded, duck(folder), AS.VISIT_ACTION_LOAD_SQL) > 0
+    assert dict(loaded.dtypes)["action_time"] == "timestamp_ntz"
+    n = loaded.count()
+    # Loading again replaces the content instead of appending.
+    again = JA.visit_action_load(spark, folder, table=f"typed_{folder_name.replace('.', '_')}")
+    assert again.count() == n
