@@ -27,6 +27,11 @@ def floor_ms(epoch_ms: str, step_ms: int) -> Column:
     return F.expr(f"({epoch_ms} div {int(step_ms)}) * {int(step_ms)}")
 
 
+def floor_ms_col(epoch_ms: Column, step_ms: int) -> Column:
+    """Like ``floor_ms`` for a column expression of epoch milliseconds."""
+    return epoch_ms - F.pmod(epoch_ms, F.lit(int(step_ms)))
+
+
 def bucket_start(epoch_ms: str = "epoch_ms", bucket_ms: int = 10_000) -> Column:
     """Start of the epoch-aligned bucket holding the click, as a UTC instant."""
     return F.timestamp_millis(floor_ms(epoch_ms, bucket_ms))

@@ -43,8 +43,13 @@ def page_jump_conversion(
     """
     cond = Condition.from_json(condition) if condition else Condition()
     result = P.page_jump_conversion(read_actions(spark, folder), cond.start, cond.end, cond.path)
-    write_lines(P.conversion_lines(result), lines_folder or run_folder(spark, "page_jump_conversion"))
-    return result
+    out = run_folder(spark, "page_jump_conversion")
+    # Store the few result rows once, so the lines and the returned rows
+    # come from one computation.
+    result.write.parquet(f"{out}/result")
+    stored = spark.read.parquet(f"{out}/result")
+    write_lines(P.conversion_lines(stored), lines_folder or f"{out}/lines")
+    return stored
 
 
 def page_pair_conversion(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopbeam.functions.clicktime import bucket_start, day_in_zone, floor_ms, hour_start
+from shopbeam.functions.clicktime import bucket_start, day_in_zone, floor_ms, floor_ms_col, hour_start
 from shopbeam.operators.topk import top_n_per_group
 from shopbeam.sources.clicks import decode_clicks
 
@@ -73,30 +73,41 @@ def ad_bucket_counts(ads_log: DataFrame, bucket_seconds: int = 10) -> DataFrame:
                   ["ad_id", "bucket_start"])
 
 
-def _sliding(c: DataFrame, time_col: str, length: str, slide: str) -> DataFrame:
-    w = F.window(time_col, length, slide)
-    return (
-        c.groupBy("ad_id", w.alias("w"))
-        .agg(F.count(F.lit(1)).alias("click_count"))
-        .select(
-            "ad_id",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "click_count",
-        )
+def _sliding(c: DataFrame, time_ms: F.Column, length_s: int, slide_s: int) -> DataFrame:
+    """Counts per ad in windows ``[s, s + length)`` for every ``s`` a multiple of ``slide``.
+
+    Clicks are first counted per ad and slide-long pane (partial aggregation
+    in every task); each pane count is then added to the ``length / slide``
+    windows that contain the pane. Only pane counts are multiplied, never
+    clicks, and no window is emitted without a click.
+    """
+    if length_s % slide_s:
+        raise ValueError("window length must be a multiple of the slide")
+    slide_ms, panes = slide_s * 1000, length_s // slide_s
+    per_pane = c.groupBy("ad_id", floor_ms_col(time_ms, slide_ms).alias("pane")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    spread = per_pane.select(
+        "ad_id", "pane", "n", F.explode(F.sequence(F.lit(0), F.lit(panes - 1))).alias("k")
+    ).withColumn("start_ms", F.col("pane") - F.col("k") * F.lit(slide_ms))
+    return spread.groupBy("ad_id", "start_ms").agg(F.sum("n").alias("click_count")).select(
+        "ad_id",
+        F.timestamp_millis("start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("start_ms") + F.lit(length_s * 1000)).alias("window_end"),
+        "click_count",
     )
 
 
-def ad_sliding_counts(ads_log: DataFrame, length: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
-    """Clicks per ad in event-time windows of ``length`` sliding by ``slide``."""
-    return _sliding(decode_clicks(ads_log), "event_time", length, slide)
+def ad_sliding_counts(ads_log: DataFrame, length_s: int = 60, slide_s: int = 10) -> DataFrame:
+    """Clicks per ad in event-time windows of ``length_s`` seconds sliding by ``slide_s``."""
+    c = decode_clicks(ads_log, keep_epoch_ms=True)
+    return _sliding(c, F.col("epoch_ms"), length_s, slide_s)
 
 
-def ad_arrival_window_counts(
-    ads_log: DataFrame, length: str = "60 seconds", slide: str = "10 seconds"
-) -> DataFrame:
+def ad_arrival_window_counts(ads_log: DataFrame, length_s: int = 60, slide_s: int = 10) -> DataFrame:
     """Clicks per ad in sliding windows placed by arrival (broker) time."""
-    return _sliding(decode_clicks(ads_log), "broker_time", length, slide)
+    c = decode_clicks(ads_log)
+    return _sliding(c, F.unix_millis("broker_time"), length_s, slide_s)
 
 
 def ad_click_trend(
