@@ -50,13 +50,17 @@ def with_next(
         F.row_number().over(w_chunk).alias(_POS),
         F.lead(F.lit(1)).over(w_chunk).isNull().alias(_LAST),
     )
-    inside = x.where(~F.col(_LAST))
+    # Both branches read the same columns of ``x``, so Spark plans one scan
+    # and one shuffle for them and reuses it (a ReusedExchange in the plan).
+    inside = x.where(~F.col(_LAST) & (F.col(_POS) > 0))
     edges = x.where((F.col(_POS) == 1) | F.col(_LAST))
     w_group = Window.partitionBy(*group).orderBy(F.col(_CHUNK).asc_nulls_first(), F.col(_POS))
     stitched = edges.select(
         *cols,
         _CHUNK,
-        *[F.lead(c).over(w_group).alias(prefix + c) for c in carry],
+        # The in-chunk value is null on a chunk's last row; naming it keeps
+        # the column, so both branches keep the same shape.
+        *[F.coalesce(F.lead(c).over(w_group), F.col(prefix + c)).alias(prefix + c) for c in carry],
         _POS,
         _LAST,
     ).where(F.col(_LAST))
