@@ -19,21 +19,28 @@ def _writer(df: DataFrame, mode: str, location: str | None):
     return w
 
 
+def _save(df: DataFrame, table: str, mode: str, location: str | None) -> DataFrame:
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        # An existing table keeps its own location; columns match by name.
+        existing = spark.table(table).columns
+        df.select(*existing).write.insertInto(table, overwrite=(mode == "overwrite"))
+        spark.catalog.refreshTable(table)
+    else:
+        _writer(df, mode, location).saveAsTable(table)
+    return spark.table(table)
+
+
 def append_table(
     df: DataFrame, table: str, run_col: str, run_id: str, location: str | None = None
 ) -> DataFrame:
     """Append ``df`` to ``table`` and return the rows stored under ``run_col = run_id``."""
-    spark = df.sparkSession
-    _writer(df, "append", location).saveAsTable(table)
-    stored = spark.table(table) if not location else spark.read.parquet(location)
-    return stored.where(F.col(run_col) == F.lit(run_id))
+    return _save(df, table, "append", location).where(F.col(run_col) == F.lit(run_id))
 
 
 def replace_table(df: DataFrame, table: str, location: str | None = None) -> DataFrame:
     """Replace the whole content of ``table`` with ``df`` and return the stored table."""
-    spark = df.sparkSession
-    _writer(df, "overwrite", location).saveAsTable(table)
-    return spark.table(table) if not location else spark.read.parquet(location)
+    return _save(df, table, "overwrite", location)
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
