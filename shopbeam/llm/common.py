@@ -64,11 +64,20 @@ def same(left: DataFrame, right: DataFrame, *columns: str) -> Column:
     return functools.reduce(operator.and_, (left[c].eqNullSafe(right[c]) for c in columns))
 
 
+def beside(rows: DataFrame) -> DataFrame:
+    """``rows``, which grow with the documents, marked to meet them in a sort-merge join.
+
+    Both sides are then dealt out by document at every size, and no executor
+    ever holds a copy of all ``rows``.
+    """
+    return rows.hint("merge")
+
+
 def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``gone`` names by doc_id and text_key."""
     gone = staged(gone.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")), "removed-documents")
     on = docs["doc_id"].eqNullSafe(gone["_doc_id"]) & text_key(docs["text"]).eqNullSafe(gone["_text_key"])
-    return docs.join(gone, on, "left_anti")
+    return docs.join(beside(gone), on, "left_anti")
 
 
 def _paired(left: Column, right: Column, lag: int) -> Column:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from shopbeam.llm.common import (
     PLAIN_WORD,
     ascii_lower,
+    beside,
     same,
     staged,
     steps,
@@ -111,7 +112,7 @@ def _short_hits(docs: DataFrame, windows: DataFrame, length: int) -> DataFrame:
 def _confirmed(docs: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFrame:
     """KEY, start, length and window of every document window that equals an item window."""
     places = hits.groupBy(*KEY, "length").agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    rows = docs.join(places.withColumnsRenamed({k: f"_{k}" for k in KEY}),
+    rows = docs.join(beside(places.withColumnsRenamed({k: f"_{k}" for k in KEY})),
                      docs["doc_id"].eqNullSafe(F.col("_doc_id")) & docs["text_key"].eqNullSafe(F.col("_text_key")))
     rows = rows.select(*KEY, "length", "starts", word_array(ascii_lower(F.col("text")), PLAIN_WORD).alias("_words"))
     last = F.size("_words") - F.col("length")
