@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopbeam.llm.common import SPACED_WORD, spread, staged, text_key, word_array
+from shopbeam.llm.common import SPACED_WORD, beside, spread, staged, text_key, word_array
 
 NEAR_WORDS = 10
 
@@ -77,7 +77,7 @@ def _candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
         F.collect_list(F.struct(F.col("place.line_no"), "digest")).alias("_wanted")
     )
     on = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & docs["text_key"].eqNullSafe(F.col("_text_key"))
-    rows = docs.join(by_doc, on).dropDuplicates(["doc_id", "text_key"])
+    rows = docs.join(beside(by_doc), on).dropDuplicates(["doc_id", "text_key"])
     lines_of = F.split("text", "\n", -1)
     picked = F.transform("_wanted", lambda x: F.struct(x["line_no"].alias("line_no"), x["digest"].alias("digest"), F.get("_lines", x["line_no"]).alias("line")))
     rows = rows.select("doc_id", "text_key", "_wanted", lines_of.alias("_lines")).withColumn("_x", F.explode(picked))
@@ -182,7 +182,7 @@ def deduplicated(docs: DataFrame) -> DataFrame:
 
     own = docs.drop("lines_removed")
     on = own["doc_id"].eqNullSafe(F.col("_doc_id")) & text_key(own["text"]).eqNullSafe(F.col("_text_key"))
-    rows = own.join(gone, on, "left")
+    rows = own.join(beside(gone), on, "left")
     rows = rows.withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(own["text"], "\n", -1)))
     rows = rows.withColumn("_keep", _kept_flags(F.col("_gone")))
     kept = F.filter("_lines", lambda x, i: F.coalesce(F.get("_keep", i), F.lit(True)))
