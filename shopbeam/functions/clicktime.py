@@ -18,7 +18,7 @@ def day_in_zone(epoch_ms: str = "epoch_ms", event_time: str = "event_time", zone
     """The calendar day of a click in ``zone``."""
     if zone.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
         return F.date_from_unix_date((F.col(epoch_ms) / F.lit(MS_PER_DAY)).cast("long").cast("int"))
-    wall = F.convert_timezone(F.lit(zone), F.col(event_time).cast("timestamp_ntz"))
+    wall = F.convert_timezone(F.current_timezone(), F.lit(zone), F.col(event_time).cast("timestamp_ntz"))
     return F.to_date(wall)
 
 

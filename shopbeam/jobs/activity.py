@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopbeam.config import run_folder
 from shopbeam.functions.timerange import DEFAULT_END, DEFAULT_START
@@ -46,14 +45,9 @@ def session_length_quantiles_approx(spark: SparkSession, folder: str) -> DataFra
 def visit_action_load(spark: SparkSession, folder: str, table: str = "user_visit_action_typed") -> DataFrame:
     """Load the raw action log into a typed table, replacing its content; quarantine unparsed rows.
 
-    One scan writes both outputs, split by a status partition, under the
-    checkpoint root; the typed table is then (re)registered in the catalog
-    over the clean part. Returns the stored table.
+    Quarantined rows keep their raw text, under the checkpoint root, so that
+    they can be repaired. Returns the stored table.
     """
-    out = f"{run_folder(spark, 'visit_action_load')}"
-    typed = L.typed_actions(read_actions(spark, folder)).withColumn(
-        "status", F.when(F.col("parsed"), "clean").otherwise("quarantine")
-    ).drop("parsed")
-    typed.write.mode("overwrite").partitionBy("status").parquet(out)
-    clean = spark.read.parquet(f"{out}/status=clean")
-    return replace_table(clean, table, table_location(spark, table))
+    actions = read_actions(spark, folder)
+    L.quarantined_actions(actions).write.parquet(run_folder(spark, "visit_action_load/quarantine"))
+    return replace_table(L.loadable_actions(actions), table, table_location(spark, table))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopbeam.config import run_folder
 from shopbeam.plans import ads as A
@@ -16,17 +15,15 @@ from shopbeam.sources.tables import read_ads_log, read_blacklist_seed
 def ads_log_decode(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Decode the click log into a clean clicks table and a quarantine of rejected records.
 
-    One pass over the log writes both under ``out_folder`` (by default a
-    fresh folder under the checkpoint root): ``status=clean`` holds the
-    clicks, ``status=quarantine`` the rejected records with their line and
-    reason. Returns the clean clicks as stored.
+    Both go under ``out_folder`` (by default a fresh folder under the
+    checkpoint root): ``clean`` holds the clicks, ``quarantine`` the rejected
+    records with their line and reason. Returns the clean clicks as stored.
     """
     out = out_folder or run_folder(spark, "ads_log_decode")
-    parsed = split_clicks(read_ads_log(spark, folder)).withColumn(
-        "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    )
-    parsed.write.mode("overwrite").partitionBy("status").parquet(out)
-    return spark.read.parquet(f"{out}/status=clean").select(
+    log = read_ads_log(spark, folder)
+    split_clicks(log).write.mode("overwrite").parquet(f"{out}/clean")
+    reject_clicks(log).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/clean").select(
         "record_id", "broker_time", "event_time", "area", "city", "user_id", "ad_id"
     )
 

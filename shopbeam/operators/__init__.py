@@ -1 +1 @@
-"""Reusable operators built from Spark's own: top-k, ordered neighbours, bounded joins."""
+"""Reusable operators built from Spark's own: top-k and ordered neighbours."""

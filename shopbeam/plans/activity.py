@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopbeam.functions.actions import item_ids, kind, kind_counts
 from shopbeam.functions.timerange import DEFAULT_END, DEFAULT_START, action_time
+from shopbeam.functions.wallclock import wall_clock_start
 from shopbeam.operators.topk import top_n
 from shopbeam.plans.categories import actions_in_range, rank_order
 
@@ -79,7 +80,7 @@ def user_daily_summary(actions: DataFrame) -> DataFrame:
 def hourly_action_counts(actions: DataFrame) -> DataFrame:
     """Per hour of action time: actions, searches, rows of each kind and distinct users."""
     rows = actions.select(
-        F.date_trunc("hour", action_time()).alias("hour_start"),
+        wall_clock_start(action_time(), "hour").alias("hour_start"),
         "user_id",
         "search_keyword",
         kind().alias("kind"),

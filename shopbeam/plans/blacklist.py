@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopbeam.functions.clicktime import day_in_zone, micro_batch
-from shopbeam.operators.joins import bounded_broadcast
 from shopbeam.sources.clicks import decode_clicks
 
 
@@ -34,7 +33,7 @@ def batched_clicks(ads_log: DataFrame, batch_seconds: int = 5) -> DataFrame:
 
 
 def _seed_users(seed: DataFrame) -> DataFrame:
-    return bounded_broadcast(seed.select("user_id").distinct())
+    return seed.select("user_id").distinct()
 
 
 def unseeded_clicks(ads_log: DataFrame, seed: DataFrame, batch_seconds: int = 5) -> DataFrame:

@@ -29,6 +29,7 @@ from shopbeam.functions.timerange import (
     in_range,
     parse_path,
 )
+from shopbeam.functions.wallclock import wall_clock_start
 from shopbeam.operators.sequence import with_next
 
 CHUNK_UNIT = "minute"
@@ -55,7 +56,7 @@ def jumps(visits: DataFrame, by_day: bool = False) -> DataFrame:
         visits,
         group,
         _session_order(),
-        F.date_trunc(CHUNK_UNIT, F.col("t")),
+        wall_clock_start(F.col("t"), CHUNK_UNIT),
         ["page_id"],
     )
     keep = ["day"] if by_day else []

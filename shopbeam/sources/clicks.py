@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 CLICK_FIELDS = ("area", "city", "user_id", "ad_id")
 
-DIGITS = "^[0-9]+$"
+# "$" would also match before a closing newline.
+DIGITS = r"^[0-9]+\z"
+
+# The last epoch millisecond that a timestamp can hold.
+LAST_MS = (2**63 - 1) // 1000
 
 
 def _fields(line: Column) -> Column:
@@ -42,25 +46,23 @@ def reject_reason(line: Column) -> Column:
 
 
 def split_clicks(ads_log: DataFrame) -> DataFrame:
-    """Parse every message once: the five fields, the click time and the reject reason.
+    """The valid messages with their fields: record_id, broker_time, epoch_ms, event_time,
+    area, city, user_id, ad_id.
 
-    Output columns: record_id, broker_time, line, reason, epoch_ms, event_time,
-    area, city, user_id, ad_id. Parsed fields are null for rejected lines.
+    Validity is tested once, as a filter. A time too large for a timestamp
+    leaves epoch_ms and event_time null.
     """
     fields = _fields(F.col("line"))
-    reason = reject_reason(F.col("line"))
-    ok = reason.isNull()
-    epoch_ms = F.when(ok, F.get(fields, 0).try_cast("bigint"))
-    cols = [
-        F.col("record_id"),
-        F.col("broker_time"),
-        F.col("line"),
-        reason.alias("reason"),
+    clicks = ads_log.where(reject_reason(F.col("line")).isNull())
+    number = F.get(fields, 0).try_cast("bigint")
+    epoch_ms = F.when(number <= LAST_MS, number)
+    return clicks.select(
+        "record_id",
+        "broker_time",
         epoch_ms.alias("epoch_ms"),
         F.timestamp_millis(epoch_ms).alias("event_time"),
-    ]
-    cols += [F.when(ok, F.get(fields, i + 1)).alias(name) for i, name in enumerate(CLICK_FIELDS)]
-    return ads_log.select(*cols)
+        *[F.get(fields, i + 1).alias(name) for i, name in enumerate(CLICK_FIELDS)],
+    )
 
 
 def decode_clicks(ads_log: DataFrame, keep_epoch_ms: bool = False) -> DataFrame:
@@ -69,20 +71,16 @@ def decode_clicks(ads_log: DataFrame, keep_epoch_ms: bool = False) -> DataFrame:
     Resent copies stay, as separate records. With ``keep_epoch_ms`` the click
     time is also returned as epoch milliseconds, for exact bucket arithmetic.
     """
-    parsed = split_clicks(ads_log).where(F.col("reason").isNull())
     cols = ["record_id", "broker_time", "event_time", *CLICK_FIELDS]
     if keep_epoch_ms:
         cols.append("epoch_ms")
-    return parsed.select(*cols)
+    return split_clicks(ads_log).select(*cols)
 
 
 def reject_clicks(ads_log: DataFrame) -> DataFrame:
     """The messages that are not valid clicks: record_id, line, reason."""
-    return (
-        split_clicks(ads_log)
-        .where(F.col("reason").isNotNull())
-        .select("record_id", "line", "reason")
-    )
+    rows = ads_log.select("record_id", "line", reject_reason(F.col("line")).alias("reason"))
+    return rows.where(F.col("reason").isNotNull())
 
 
 def click_lines(ads_log: DataFrame) -> DataFrame:

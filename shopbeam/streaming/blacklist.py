@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shopbeam.operators.joins import bounded_broadcast
 from shopbeam.sinks.kvstore import ParquetKeyValueStore
 from shopbeam.streaming.clicks import StreamRun, decoded
 from shopbeam.streaming.runner import start
@@ -63,18 +62,19 @@ def _update(threshold: int):
         else:
             banned, ban_batch, counters = seeded, None, {}
         was_banned, changed = banned, set()
-        if per_slot is not None and not banned:
+        if per_slot is not None:
             for batch_no, slot in per_slot.groupby(level=0, sort=True):
+                # The slot in which the ban falls counts in full, even where it is cut in two.
+                if banned and (ban_batch is None or batch_no > ban_batch):
+                    break
                 for (_, ad_id), n in slot.items():
                     counters[ad_id] = counters.get(ad_id, 0) + int(n)
                     changed.add(ad_id)
-                if any(v >= threshold for v in counters.values()):
+                if not banned and any(v >= threshold for v in counters.values()):
                     banned, ban_batch = True, int(batch_no)
-                    break
         state.update((banned, ban_batch, json.dumps(counters)))
-        # A newly banned user flags all their counters; a user banned before
-        # this batch has nothing new to report.
-        report = set() if was_banned else (set(counters) if banned else changed)
+        # A newly banned user flags all their counters.
+        report = set(counters) if banned and not was_banned else changed
         if report:
             yield pd.DataFrame({
                 "user_id": user_id,
@@ -95,7 +95,7 @@ def start_blacklist(raw: DataFrame, seed: DataFrame, run: StreamRun, threshold:
     seed_users = seed.select("user_id").distinct()
     # The seed list is published as banned before the first micro-batch.
     banned.write_batch(seed_users.withColumn("ban_batch", F.lit(None).cast("bigint")), -1)
-    seeds = bounded_broadcast(seed_users.withColumn("is_seed", F.lit(True)))
+    seeds = seed_users.withColumn("is_seed", F.lit(True))
     clicks = (
         decoded(raw)
         .join(seeds, "user_id", "left")

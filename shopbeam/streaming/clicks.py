@@ -20,7 +20,7 @@ from shopbeam.functions.clicktime import bucket_start, day_in_zone, micro_batch
 from shopbeam.operators.topk import top_n_per_group
 from shopbeam.plans.ads import ranking_json
 from shopbeam.sinks.kvstore import ParquetKeyValueStore
-from shopbeam.sources.clicks import split_clicks
+from shopbeam.sources.clicks import reject_clicks, split_clicks
 from shopbeam.streaming.runner import start
 
 DAY_KEYS = ["date", "area", "city", "ad_id"]
@@ -45,16 +45,14 @@ class StreamRun:
 
 def decoded(raw: DataFrame, zone: str = "UTC") -> DataFrame:
     """Valid clicks of a raw stream with epoch milliseconds, day and micro-batch number."""
-    parsed = split_clicks(raw).where(F.col("reason").isNull())
-    return parsed.withColumn("date", day_in_zone(zone=zone)).withColumn(
+    return split_clicks(raw).withColumn("date", day_in_zone(zone=zone)).withColumn(
         "batch_no", micro_batch("broker_time")
     )
 
 
 def start_quarantine(raw: DataFrame, run: StreamRun, trigger: str | None = None) -> StreamingQuery:
     """Append rejected records (record_id, line, reason) to the run's quarantine folder."""
-    rejects = split_clicks(raw).where(F.col("reason").isNotNull()).select("record_id", "line", "reason")
-    return start(rejects, run.checkpoint("quarantine"), mode="append", trigger=trigger,
+    return start(reject_clicks(raw), run.checkpoint("quarantine"), mode="append", trigger=trigger,
                  path=run.quarantine)
 
 

@@ -45,3 +45,25 @@ def test_replay_matches_bruteforce(spark, data_root, folder_name, threshold):
     want_bans = {u: ("seed", None) for u in seeds}
     want_bans.update({u: ("threshold", b) for u, b in bans.items()})
     assert got_bans == want_bans
+
+
+class HeldState:
+    """Stands in for Spark's state of one user between micro-batches."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_banning_slot_cut_across_micro_batches_counts_in_full():
+    import pandas as pd
+
+    from shopbeam.streaming.blacklist import _update
+
+    state, update = HeldState(), _update(3)
+    # Made-up clicks of one user: slot 7 arrives in two pieces, slot 8 after the ban.
+    for slots in ([7, 7, 7], [7, 7, 8]):
+        clicks = pd.DataFrame({"batch_no": slots, "ad_id": "a", "is_seed": False})
+        rows = pd.concat(update(("u",), iter([clicks]), state))
+    assert rows[["click_count", "banned", "ban_batch"]].values.tolist() == [[5, True, 7]]
