@@ -64,7 +64,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Digest, words and ``rank`` of the lines that share a half with another line.
+    """Digest, words, their hashes and ``rank`` of the lines that share a half with another line.
 
     Ranks are numbers in the order of the lines' earliest places: the sort deals
     ranges of places to partitions, whose number leads each rank.
@@ -83,7 +83,8 @@ def _candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     rows = rows.select("doc_id", "text_key", "_wanted", lines_of.alias("_lines")).withColumn("_x", F.explode(picked))
     rows = rows.select("doc_id", "text_key", "_x.*")
     rows = rows.sort("doc_id", "text_key", "line_no").withColumn("rank", F.monotonically_increasing_id())
-    return rows.select("digest", "rank", word_array(F.col("line"), SPACED_WORD).alias("words"))
+    rows = rows.select("digest", "rank", word_array(F.col("line"), SPACED_WORD).alias("words"))
+    return rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     the word left out, for lines that differ by replacing it, or -1, where
     lines with a word left out meet whole lines.
     """
-    rows = lines.select("rank", F.transform("words", lambda w: F.xxhash64(w)).alias("h"))
+    rows = lines.select("rank", F.col("hashes").alias("h"))
     h, n = F.col("h"), F.size("h")
 
     def pair(i: Column, j: Column) -> Column:

@@ -21,6 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ SEGMENT = 1 << 18
 PERCENTILE = 0.9
 HEADER = struct.Struct("<IIBI")
 REMEMBERED = 400_000
+# Texts tokenized at a time.
+TEXTS = 512
 SCHEMA = (
     "shard int, start_in_shard long, doc_ids array<bigint>, doc_lengths array<bigint>, "
     "block_starts array<bigint>, blocks binary"
@@ -71,20 +75,28 @@ class PieceIds(dict):
         self._tokenizer = Tokenizer.from_file(path)
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
+        """The ids of each text, closed by ``end``.
+
+        The distinct pieces of all ``texts`` are looked up once; the ids are
+        then gathered for every place where a piece stands.
+        """
         if len(self) > REMEMBERED:
             self.clear()
-        pieces = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = [p for p in set().union(*pieces) if p not in self]
+        words = pc.split_pattern(pa.array([(t or "").replace("\n", " ") for t in texts], pa.large_string()), " ")
+        coded = words.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [p for p in pieces if p not in self]
         for p, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[p] = e.ids
-        out = []
-        for words in pieces:
-            ids: list[int] = []
-            for part in map(self.__getitem__, words):
-                ids += part
-            ids.append(end)
-            out.append(np.array(ids, np.uint32))
-        return out
+            self[p] = np.array(e.ids, np.uint32)
+        known = [self[p] for p in pieces]
+        sizes = np.fromiter(map(len, known), np.int64, len(known))
+        first = np.cumsum(sizes) - sizes
+        places = coded.indices.to_numpy()
+        taken = sizes[places]
+        ends = np.concatenate(([0], np.cumsum(taken)))
+        ids = np.concatenate(known)[np.arange(ends[-1]) + np.repeat(first[places] - ends[:-1], taken)]
+        bounds = ends[words.offsets.to_numpy()].tolist()
+        return [np.append(ids[a:z], np.uint32(end)) for a, z in zip(bounds, bounds[1:])]
 
 
 @functools.lru_cache(2)
@@ -110,8 +122,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
         for b in batches:
             names = [None if pd.isna(x) else int(x) for x in b["doc_id"]]
             texts = b["text"].tolist()
-            for at in range(0, len(texts), 256):
-                for name, tokens in zip(names[at : at + 256], table.encode(texts[at : at + 256], end_id)):
+            for at in range(0, len(texts), TEXTS):
+                for name, tokens in zip(names[at : at + TEXTS], table.encode(texts[at : at + TEXTS], end_id)):
                     ids.append(name)
                     held.append(tokens)
                     size += len(tokens)
@@ -146,8 +158,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     segments = spark.read.schema(SCHEMA).parquet(path)
     total = F.aggregate("doc_lengths", F.lit(0).cast("long"), lambda a, n: a + n)
     shards = segments.groupBy("shard").agg(F.sum(total).alias("n"))
-    # One row per written partition.
+    # One row per written partition, so they fit every task.
     before = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = shards.select("shard", F.coalesce(before, F.lit(0)).alias("shard_start"))
-    rows = segments.join(shards, "shard")
+    rows = segments.join(F.broadcast(shards), "shard")
     return rows.mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
