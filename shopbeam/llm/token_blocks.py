@@ -15,6 +15,8 @@ without an id come first.
 from __future__ import annotations
 
 import functools
+import re
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -33,8 +35,10 @@ SEGMENT = 1 << 18
 PERCENTILE = 0.9
 HEADER = struct.Struct("<IIBI")
 REMEMBERED = 400_000
-# Texts tokenized at a time.
-TEXTS = 512
+# Texts tokenized at a time, and new pieces handed to the tokenizer at a time.
+TEXTS = 256
+ENCODED = 4096
+_WORD_END = re.compile(r"(?<=[A-Za-z])(?=[.,])")
 SCHEMA = (
     "shard int, start_in_shard long, doc_ids array<bigint>, doc_lengths array<bigint>, "
     "block_starts array<bigint>, blocks binary"
@@ -66,13 +70,33 @@ def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
 
 
 class PieceIds(dict):
-    """Token ids of the pieces between blanks; the tokenizer never joins text across them."""
+    """Token ids of the pieces between blanks, for tokenizers that never join text across them,
+    nor a letter with the comma or full stop after it."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        # Where all that happens to letters is lower case, the model can read plain words itself.
+        letters = string.ascii_letters
+        lower = self._tokenizer.normalizer and self._tokenizer.normalizer.normalize_str(letters)
+        words = self._tokenizer.pre_tokenizer and self._tokenizer.pre_tokenizer.pre_tokenize_str(letters.lower())
+        self._reads_words = lower == letters.lower() and [w for w, _ in words or ()] == [lower]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Adds the ids of new pieces."""
+        other = []
+        for p in pieces:
+            if self._reads_words and p.isascii() and p.isalpha():
+                self[p] = np.array([t.id for t in self._model.tokenize(p.lower())], np.uint32)
+            else:
+                other.append(p)
+        for at in range(0, len(other), ENCODED):
+            part = other[at : at + ENCODED]
+            for p, e in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self[p] = np.array(e.ids, np.uint32)
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """The ids of each text, closed by ``end``.
@@ -82,12 +106,10 @@ class PieceIds(dict):
         """
         if len(self) > REMEMBERED:
             self.clear()
-        words = pc.split_pattern(pa.array([(t or "").replace("\n", " ") for t in texts], pa.large_string()), " ")
+        words = pc.split_pattern(pa.array([_WORD_END.sub(" ", (t or "").replace("\n", " ")) for t in texts], pa.large_string()), " ")
         coded = words.flatten().dictionary_encode()
         pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [p for p in pieces if p not in self]
-        for p, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[p] = np.array(e.ids, np.uint32)
+        self._learn([p for p in pieces if p not in self])
         known = [self[p] for p in pieces]
         sizes = np.fromiter(map(len, known), np.int64, len(known))
         first = np.cumsum(sizes) - sizes
