@@ -1,6 +1,10 @@
 """Streaming jobs run over a folder of tables: the table is read as a file
 stream, processed to its end, and the final stored result returned.
 
+A job keeps its checkpoints and stores in ``run_path``. Given the folder of an
+earlier run, it goes on from there and reads only what is new; without one, it
+starts in a fresh folder.
+
 In production the same ``start_*`` functions run on the Kafka topic with a
 5-second trigger; see ``shopbeam.sources.streams.kafka_ads_log``.
 """
@@ -18,8 +22,8 @@ from shopbeam.streaming import clicks as S
 from shopbeam.streaming.runner import run_to_end
 
 
-def _run(spark: SparkSession, name: str) -> S.StreamRun:
-    return S.StreamRun(run_folder(spark, name))
+def _run(spark: SparkSession, name: str, run_path: str | None) -> S.StreamRun:
+    return S.StreamRun(run_path or run_folder(spark, name))
 
 
 def _clicks_with_quarantine(spark, folder, run, starter, **kw):
@@ -30,56 +34,56 @@ def _clicks_with_quarantine(spark, folder, run, starter, **kw):
     run_to_end(q)
 
 
-def area_city_ad_daily_stream(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    run = _run(spark, "area_city_ad_daily_stream")
+def area_city_ad_daily_stream(spark: SparkSession, folder: str, zone: str = "UTC", run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "area_city_ad_daily_stream", run_path)
     _clicks_with_quarantine(spark, folder, run, S.start_daily_totals, zone=zone)
     return S.daily_totals(spark, run)
 
 
-def area_city_ad_increment_totals(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, "area_city_ad_increment_totals")
+def area_city_ad_increment_totals(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "area_city_ad_increment_totals", run_path)
     run_to_end(S.start_increment_totals(read_ads_log_stream(spark, folder), run))
     return S.increment_totals(spark, run)
 
 
-def area_city_ad_count_changes(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, "area_city_ad_count_changes")
+def area_city_ad_count_changes(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "area_city_ad_count_changes", run_path)
     run_to_end(S.start_count_changes(read_ads_log_stream(spark, folder), run))
     return S.count_changes(spark, run)
 
 
-def area_top3_ads_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, "area_top3_ads_stream")
+def area_top3_ads_stream(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "area_top3_ads_stream", run_path)
     _clicks_with_quarantine(spark, folder, run, S.start_area_top3)
     return S.area_top3(spark, run)
 
 
-def ad_bucket_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, "ad_bucket_counts_stream")
+def ad_bucket_counts_stream(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "ad_bucket_counts_stream", run_path)
     run_to_end(S.start_bucket_counts(read_ads_log_stream(spark, folder), run))
     return S.bucket_counts(spark, run)
 
 
-def ad_bucket_counts_watermarked(spark: SparkSession, folder: str, lateness: str = "10 minutes") -> DataFrame:
-    run = _run(spark, "ad_bucket_counts_watermarked")
+def ad_bucket_counts_watermarked(spark: SparkSession, folder: str, lateness: str = "10 minutes", run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "ad_bucket_counts_watermarked", run_path)
     run_to_end(S.start_bucket_counts(read_ads_log_stream(spark, folder), run, watermark=lateness))
     return S.bucket_counts(spark, run)
 
 
-def ad_sliding_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, "ad_sliding_counts_stream")
+def ad_sliding_counts_stream(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "ad_sliding_counts_stream", run_path)
     run_to_end(S.start_sliding_counts(read_ads_log_stream(spark, folder), run))
     return S.sliding_counts(spark, run)
 
 
-def ad_click_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, "ad_click_trend_stream")
+def ad_click_trend_stream(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "ad_click_trend_stream", run_path)
     _clicks_with_quarantine(spark, folder, run, S.start_click_trend)
     return S.click_trend(spark, run)
 
 
-def ad_blacklist_stream(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
-    run = _run(spark, "ad_blacklist_stream")
+def ad_blacklist_stream(spark: SparkSession, folder: str, threshold: int = 100, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "ad_blacklist_stream", run_path)
     raw = read_ads_log_stream(spark, folder)
     q = S.start_quarantine(raw, run)
     run_to_end(SB.start_blacklist(raw, read_blacklist_seed(spark, folder), run, threshold))
@@ -87,7 +91,7 @@ def ad_blacklist_stream(spark: SparkSession, folder: str, threshold: int = 100)
     return SB.blacklist_counters(spark, run)
 
 
-def category_top10_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, "category_top10_stream")
+def category_top10_stream(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "category_top10_stream", run_path)
     run_to_end(SC.start_category_top10(read_actions_stream(spark, folder), run))
     return SC.category_top10(spark, run)

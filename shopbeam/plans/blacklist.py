@@ -13,7 +13,8 @@ ban batch is therefore the first batch at which the running count of any of
 their (user, ad) pairs over *unfiltered* clicks reaches the threshold, and a
 click survives when its batch is at or before that. Running counts are taken
 over clicks pre-aggregated per (user, ad, batch), so a bot user's millions of
-clicks reduce to one row per ad and batch before any window sees them.
+clicks reduce to one row per ad and batch before any window sees them, and only
+for users whose total on some ad reaches the threshold; nobody else can be banned.
 """
 
 from __future__ import annotations
@@ -41,11 +42,19 @@ def unseeded_clicks(ads_log: DataFrame, seed: DataFrame, batch_seconds: int = 5)
     return batched_clicks(ads_log, batch_seconds).join(_seed_users(seed), "user_id", "left_anti")
 
 
-def ban_counters(ads_log: DataFrame, seed: DataFrame, threshold: int = 100,
-                 batch_seconds: int = 5) -> DataFrame:
-    """Per (user, ad, batch): clicks, and the user's ban batch (null if never banned)."""
+def _totals(clicks: DataFrame) -> DataFrame:
+    return clicks.groupBy("user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def _suspects(totals: DataFrame, threshold: int) -> DataFrame:
+    """Users with an ad at or above the threshold: these, and no others, end up banned."""
+    return totals.where(F.col("click_count") >= threshold).select("user_id").distinct()
+
+
+def ban_counters(clicks: DataFrame, threshold: int = 100) -> DataFrame:
+    """Per (user, ad, batch) of the users who get banned: clicks, and the user's ban batch."""
     per_batch = (
-        unseeded_clicks(ads_log, seed, batch_seconds)
+        clicks.join(_suspects(_totals(clicks), threshold), "user_id", "left_semi")
         .groupBy("user_id", "ad_id", "batch_no")
         .agg(F.count(F.lit(1)).alias("clicks"))
         # One shuffle on the user serves both windows below.
@@ -65,21 +74,23 @@ def ban_counters(ads_log: DataFrame, seed: DataFrame, threshold: int = 100,
 def blacklist_replay(ads_log: DataFrame, seed: DataFrame, threshold: int = 100,
                      batch_seconds: int = 5) -> DataFrame:
     """Final per (user, ad) counters of the blacklist stream, and whether the user ends banned."""
-    counted = ban_counters(ads_log, seed, threshold, batch_seconds).where(
-        F.col("ban_batch").isNull() | (F.col("batch_no") <= F.col("ban_batch"))
-    )
-    return counted.groupBy("user_id", "ad_id").agg(
-        F.sum("clicks").alias("click_count"),
-        F.max(F.col("ban_batch").isNotNull()).alias("banned"),
+    clicks = unseeded_clicks(ads_log, seed, batch_seconds)
+    totals = _totals(clicks)
+    never_banned = totals.join(_suspects(totals, threshold), "user_id", "left_anti")
+    banned = (
+        ban_counters(clicks, threshold)
+        .where(F.col("batch_no") <= F.col("ban_batch"))
+        .groupBy("user_id", "ad_id")
+        .agg(F.sum("clicks").alias("click_count"))
     )
+    return never_banned.withColumn("banned", F.lit(False)).unionByName(banned.withColumn("banned", F.lit(True)))
 
 
 def threshold_bans(ads_log: DataFrame, seed: DataFrame, threshold: int = 100,
                    batch_seconds: int = 5) -> DataFrame:
     """Users banned by the threshold: user_id, ban_batch."""
     return (
-        ban_counters(ads_log, seed, threshold, batch_seconds)
-        .where(F.col("ban_batch").isNotNull())
+        ban_counters(unseeded_clicks(ads_log, seed, batch_seconds), threshold)
         .groupBy("user_id")
         .agg(F.min("ban_batch").alias("ban_batch"))
     )

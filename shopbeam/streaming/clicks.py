@@ -69,7 +69,7 @@ def daily_totals(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def start_increment_totals(raw: DataFrame, run: StreamRun, trigger: str | None = None) -> StreamingQuery:
-    """Per micro-batch counts per (day, area, city, ad), stored as that batch's increments.
+    """Counts per 5-second batch of arrival and (day, area, city, ad), stored as that batch's increments.
 
     Each micro-batch is counted on its own (no state), so the only state is
     the store: a retried batch replaces its increments, never adds twice.
@@ -77,7 +77,7 @@ def start_increment_totals(raw: DataFrame, run: StreamRun, trigger: str | None =
     store = run.store("increments", DAY_KEYS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("click_count"))
+        counts = batch.groupBy("batch_no", *DAY_KEYS).agg(F.count(F.lit(1)).alias("click_count"))
         store.write_batch(counts, batch_id)
 
     return start(decoded(raw), run.checkpoint("increments"), "append", write, trigger)
@@ -193,7 +193,7 @@ def start_click_trend(raw: DataFrame, run: StreamRun, bucket_seconds: int = 10,
 
     The series of an ad holds its non-empty buckets inside ``[E - L, E)``,
     where ``E`` ends the bucket of the latest click seen so far, at most
-    ``k`` of them, as one array per ad.
+    ``k`` of them, as one array per ad; an ad that has none left gets an empty array.
     """
     buckets = run.store("trend_buckets", ["ad_id", "bucket_start"])
     series = run.store("trend_series", ["ad_id"])
@@ -201,9 +201,13 @@ def start_click_trend(raw: DataFrame, run: StreamRun, bucket_seconds: int = 10,
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         buckets.write_batch(batch, batch_id)
-        trend = _trend(buckets.latest(spark), bucket_seconds, window_seconds, k)
-        per_ad = trend.groupBy("ad_id").agg(
-            F.array_sort(F.collect_list(F.struct("bucket_start", "click_count"))).alias("series")
+        totals = buckets.latest(spark)
+        recent = _trend(totals, bucket_seconds, window_seconds, k).withColumn(
+            "point", F.struct("bucket_start", "click_count")
+        )
+        # collect_list leaves out the nulls of ads without a recent bucket.
+        per_ad = totals.select("ad_id").distinct().join(recent, "ad_id", "left").groupBy("ad_id").agg(
+            F.array_sort(F.collect_list("point")).alias("series")
         )
         series.write_batch(per_ad, batch_id)
 

@@ -113,3 +113,35 @@ def test_daily_totals_restart_does_not_double_count(spark, tmp_path):
     run_to_end(S.start_daily_totals(read_ads_log_stream(spark, f"{src}/part-*/*.parquet", table=False, max_files_per_trigger=1), run))
     got = sorted((r.ad_id, r.click_count) for r in S.daily_totals(spark, run).collect())
     assert got == [("0", 8), ("1", 7)]
+
+
+@pytest.mark.parametrize("stream_job,batch_job", PAIRS[:7], ids=[p[0].__name__ for p in PAIRS[:7]])
+def test_job_resumes_in_its_folder(spark, tmp_path, stream_job, batch_job):
+    # Made-up clicks: users 0 to 2 on ads 0 and 1; the second file arrives between the two runs.
+    rows = [[(i, 0, _t(i), _line(i, "east", "c", i % 3, i % 2)) for i in range(b * 40, b * 40 + 40)] for b in range(2)]
+    folder, run = str(tmp_path), str(tmp_path / "run")
+    spark.createDataFrame([("9", _t(-100))], BLACKLIST_SEED).write.parquet(f"{folder}/blacklist_seed.parquet")
+    kw = {"threshold": 5} if stream_job is JS.ad_blacklist_stream else {}
+    for part in rows:
+        spark.createDataFrame(part, ADS_LOG).coalesce(1).write.mode("append").parquet(f"{folder}/ads_log.parquet")
+        got = stream_job(spark, folder, run_path=run, **kw)
+        _same(got, batch_job(spark, folder, **kw), got.columns)
+
+
+def test_stores_hold_increments_by_batch_and_clear_old_trends(spark, tmp_path):
+    # Made-up clicks: ad 1 is clicked only in the first file, ad 2 two minutes later.
+    run = S.StreamRun(str(tmp_path / "run"))
+    _write_batches(spark, str(tmp_path / "src"), [
+        [(1, 0, _t(0), _line(0, "n", "a", 1, 1)), (2, 0, _t(5), _line(0, "n", "a", 1, 1))],
+        [(3, 0, _t(120), _line(120, "n", "a", 1, 2))],
+    ])
+    for starter in (S.start_increment_totals, S.start_click_trend):
+        raw = read_ads_log_stream(spark, f"{tmp_path}/src/part-*/*.parquet", table=False, max_files_per_trigger=1)
+        run_to_end(starter(raw, run))
+    stored = run.store("increments", []).history(spark)
+    first = int(_t(0).replace(tzinfo=dt.timezone.utc).timestamp()) // 5
+    assert sorted((r.batch_no - first, r.ad_id, r.click_count) for r in stored.collect()) == [
+        (0, "1", 1), (1, "1", 1), (24, "2", 1)
+    ]
+    series = {r.ad_id: len(r.series) for r in run.store("trend_series", ["ad_id"]).latest(spark).collect()}
+    assert series == {"1": 0, "2": 1}
