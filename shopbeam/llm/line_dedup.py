@@ -3,11 +3,11 @@
 A line is dropped when an earlier line (by doc_id, then place) is equal, or,
 for lines of ten words or more, when one word inserted, deleted or replaced
 turns one into the other. Near copies are found by a deletion-neighbourhood
-join: every line is listed under the hash of each of its variants with one word
-left out; lines under one key are compared with the earliest there, which is
-within the bound of all of them, so no group is expanded into pairs. A shared
-first or second half is necessary for a near copy; only lines that have one
-enter the join.
+join: every line is listed under each gap between words, named by hashes of all
+that stands before and after the gap, once as it is and once with a word left out
+there. Lines under one key are thus one word apart from each other, and all but
+the earliest go, so no group is expanded into pairs. A shared first or second
+half is necessary for a near copy; only lines that have one enter the join.
 
 Defined results for odd rows:
 
@@ -64,7 +64,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Digest, words, their hashes and ``rank`` of the lines that share a half with another line.
+    """Digest, word hashes and ``rank`` of the lines that share a half with another line.
 
     Ranks are numbers in the order of the lines' earliest places: the sort deals
     ranges of places to partitions, whose number leads each rank.
@@ -83,72 +83,52 @@ def _candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     rows = rows.select("doc_id", "text_key", "_wanted", lines_of.alias("_lines")).withColumn("_x", F.explode(picked))
     rows = rows.select("doc_id", "text_key", "_x.*")
     rows = rows.sort("doc_id", "text_key", "line_no").withColumn("rank", F.monotonically_increasing_id())
-    rows = rows.select("digest", "rank", word_array(F.col("line"), SPACED_WORD).alias("words"))
-    return rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    return rows.select("digest", "rank", _word_hashes(F.col("line")).alias("hashes"))
 
 
-def _variants(lines: DataFrame) -> DataFrame:
-    """Every line under the keys of its deletion neighbourhood.
+def _running(h: Column) -> Column:
+    """For each entry of ``h``, a hash of the sequence that ends with it.
 
-    The hash of a word sequence is the exclusive or of the hashes of its
-    neighbouring pairs, so leaving out a word changes three terms. ``at`` is
-    the word left out, for lines that differ by replacing it, or -1, where
-    lines with a word left out meet whole lines.
+    Entries are hashed with their place and joined by exclusive or, in passes
+    that each double the stretch an entry covers.
     """
-    rows = lines.select("rank", F.col("hashes").alias("h"))
-    h, n = F.col("h"), F.size("h")
-
-    def pair(i: Column, j: Column) -> Column:
-        return F.xxhash64(F.get(h, i), F.get(h, j))
-
-    ends = F.sequence(F.lit(-1), n - 1)
-    whole = F.aggregate(F.transform(ends, lambda i: pair(i, i + 1)), F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
-    rows = rows.withColumn("whole", whole)
-    cut = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.struct(
-            pair(i - 1, i).bitwiseXOR(pair(i, i + 1)).bitwiseXOR(pair(i - 1, i + 1)).alias("change"),
-            i.alias("at"),
-        ),
-    )
-    cuts = rows.select("rank", "whole", (n - 1).alias("n"), F.explode(cut).alias("x")).select(
-        "rank", "n", F.col("whole").bitwiseXOR(F.col("x.change")).alias("code"), "x.at"
-    )
-    cuts = cuts.withColumn("at", F.explode(F.array("at", F.lit(-1))))
-    return cuts.withColumn("is_whole", F.lit(False)).unionByName(
-        rows.select("rank", n.alias("n"), F.col("whole").alias("code"), F.lit(-1).alias("at"), F.lit(True).alias("is_whole"))
+    steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(h))
+    return F.aggregate(
+        steps,
+        F.transform(h, lambda x, i: F.xxhash64(x, i)),
+        lambda a, step: F.transform(a, lambda x, i: x.bitwiseXOR(F.coalesce(F.get(a, i - step), F.lit(0).cast("long")))),
     )
 
 
-def within_one_word(a: Column, b: Column) -> Column:
-    """Whether inserting, deleting or replacing at most one word turns ``a`` into ``b``."""
-    short = F.least(F.size(a), F.size(b))
-    differs = F.zip_with(F.slice(a, 1, short), F.slice(b, 1, short), lambda x, y: x != y)
-    replaced = F.size(F.filter(differs, lambda d: d)) <= 1
-    first = F.array_position(differs, True).cast("int")
-    first = F.when(first == 0, short + 1).otherwise(first)
-    tail = short - first + 1
-    shifted = F.slice(a, F.size(a) - tail + 1, tail) == F.slice(b, F.size(b) - tail + 1, tail)
-    gap = F.abs(F.size(a) - F.size(b))
-    return F.when(gap == 0, replaced).when(gap == 1, (tail == 0) | shifted).otherwise(False)
+def _variants(lines: DataFrame) -> DataFrame:
+    """``rank`` of every line under the keys of its deletion neighbourhood.
+
+    A key is a pair of hashes, of the words ``before`` and ``after`` a gap. Equal
+    keys mean the same words and the same gap.
+    """
+    rows = lines.select("rank", F.size("hashes").alias("n"), "hashes")
+    rows = rows.select("rank", "n", _running(F.col("hashes")).alias("front"), _running(F.reverse("hashes")).alias("back"))
+
+    def gap(before: Column, after: Column) -> Column:
+        """The key of a gap with so many words on either side."""
+        none = F.lit(0).cast("long")
+        return F.struct(
+            F.coalesce(F.get("front", before - 1), none).alias("before"), F.coalesce(F.get("back", after - 1), none).alias("after")
+        )
+
+    n = F.col("n")
+    cut = F.transform(F.sequence(F.lit(0), n - 1), lambda i: gap(i, n - 1 - i))
+    whole = F.transform(F.sequence(F.lit(0), n), lambda i: gap(i, n - i))
+    return rows.select("rank", F.explode(F.concat(cut, whole)).alias("key")).select("rank", "key.*")
 
 
 def _near_copies(lines: DataFrame) -> DataFrame:
     """Digests of candidate lines that have an earlier line one word apart."""
     variants = _variants(spread(lines, "rank"))
-    key = ["code", "n", "at"]
-    firsts = variants.groupBy(*key).agg(
-        F.min(F.when(F.col("is_whole"), F.col("rank"))).alias("first_whole"),
-        F.min(F.when(~F.col("is_whole"), F.col("rank"))).alias("first_cut"),
-        F.min("rank").alias("lo"),
-        F.max("rank").alias("hi"),
-    ).where("lo <> hi").drop("lo", "hi")
-    partner = F.when((F.col("at") >= 0) | F.col("is_whole"), F.col("first_cut")).otherwise(F.col("first_whole"))
-    pairs = variants.join(firsts, key).select("rank", partner.alias("other")).where("other < rank").distinct()
-    left = lines.select("rank", "digest", F.col("words").alias("a"))
-    right = lines.select(F.col("rank").alias("other"), F.col("words").alias("b"))
-    met = pairs.join(left, "rank").join(right, "other")
-    return met.where(within_one_word(F.col("a"), F.col("b"))).select("digest").distinct()
+    key = ["before", "after"]
+    firsts = variants.groupBy(*key).agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    later = variants.join(firsts.where("first < last").drop("last"), key).where("first < rank").select("rank").distinct()
+    return lines.join(later, "rank", "left_semi").select("digest")
 
 
 def _kept_flags(dropped: Column) -> Column:

@@ -110,6 +110,23 @@ def test_lines_one_word_apart(spark):
     assert [kept[i] for i in range(len(lines))] == [first, "", "", "", "", "", "q r s", "q r t", "", " ", None]
 
 
+def test_near_lines_of_reordered_and_repeated_words(spark):
+    dice = random.Random(3)
+    lines = ["| 1 | 2 | 3 | 4 | 5 |", "| 2 | 1 | 3 | 4 | 5 |", "| 2 | 1 | 3 | 4 | 6 |"]
+    lines += [" ".join(dice.choice("ab") for _ in range(dice.randint(10, 13))) for _ in range(120)]
+
+    def near(a, b):
+        short, long = sorted((a.split(), b.split()), key=len)
+        if len(short) == len(long):
+            return sum(x != y for x, y in zip(short, long)) <= 1
+        return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.deduplicated(docs).collect()}
+    assert kept == {i: "" if any(near(x, y) for y in lines[:i]) else x for i, x in enumerate(lines)}
+    assert (kept[1], kept[2]) == (lines[1], "")
+
+
 def test_exact_lines_go_once(docs, texts):
     kept = Counter(x for r in line_dedup.deduplicated(docs).collect() for x in (r["text"] or "").split("\n") if spaced(x))
     every = {x for t in texts.values() for x in (t or "").split("\n") if spaced(x)}
