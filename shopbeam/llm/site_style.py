@@ -5,7 +5,9 @@ tags and classes that leads to a block of text. Branches whose text is much the
 same on every page, such as menus and notices, tell little; the entropy of a
 branch's texts over the host's pages measures that, and branches of low
 importance are cut from each page. Elements that HTML itself marks as page
-furniture go in any case, and text inside an article or main element is never
+furniture go in any case. Elements whose class, id or role names furniture, and
+forms, go unless they enclose the page's main element or largest article or, on a
+page without articles, most of its text. Text inside an article or main element is never
 cut for being repeated, so copies of an article on one host survive.
 
 Defined results for odd rows: a null, empty or text-free page gives an empty
@@ -17,8 +19,10 @@ alike, each in its own row.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -32,12 +36,14 @@ MIN_PAGES = 8
 LEAST_IMPORTANCE = 0.4
 
 FURNITURE = frozenset(
-    "nav header footer aside form script style noscript template head button select textarea iframe "
+    "nav header footer aside script style noscript template head title button select textarea iframe "
     "object svg canvas dialog menu".split()
 )
-# Words of class, id and role that name page furniture or reader comments.
+# What may stand in a head element; anything else ends it.
+HEAD = frozenset("title base link meta style script noscript template".split())
+# Words of class, id and role that name page furniture or reader comments, but not as in no-sidebar or has-header.
 NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
+    r"[\s_-](?<![\s_-]no[_-])(?<![\s_-]has[_-])(?<![\s_-]with[_-])(?<![\s_-]without[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
     r"footer|header|masthead|cookies?|consent|notices?|newsletter|subscribe|popup|modal|comments?|comment-list|"
     r"replies|disqus|share|sharing|social|related|pagination|search|login|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
@@ -62,46 +68,83 @@ ENDED_BY = {
 ARTICLE = frozenset(["article", "main"])
 
 
+class Element(NamedTuple):
+    """An open element: whether its text is cut, and its number if it may be furniture or is an article."""
+
+    tag: str
+    style: str
+    cut: bool
+    doubt: int | None
+    article: int | None
+
+
 class Blocks(HTMLParser):
     """Collects a page's blocks of text outside page furniture: (branch, inside an article, text)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
+        self.open: list[Element] = []
         self.cut = 0
         self.blocks: list[tuple[str, bool, str]] = []
+        self.doubts: list[list[int]] = []
         self.parts: list[str] = []
+        self.number = 0
+        # Characters of each doubtful element and article, and the doubtful elements around articles and main.
+        self.sizes: Counter[int] = Counter()
+        self.around: dict[int, list[int]] = {}
+        self.around_main: set[int] = set()
+
+    def _doubts(self) -> list[int]:
+        return [e.doubt for e in self.open if e.doubt is not None]
 
     def _flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            path = [style for tag, style, _ in self.open if tag not in INLINE]
-            self.blocks.append(("/".join(path), any(tag in ARTICLE for tag, _, _ in self.open), text))
+            path = [e.style for e in self.open if e.tag not in INLINE]
+            self.blocks.append(("/".join(path), any(e.tag in ARTICLE for e in self.open), text))
+            self.doubts.append(self._doubts())
+            for number in (*self.doubts[-1], *(e.article for e in self.open if e.article is not None)):
+                self.sizes[number] += len(text)
 
     def _close(self, at: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in self.open[at:]):
+        if any(e.tag not in INLINE or e.doubt is not None for e in self.open[at:]):
             self._flush()
-        self.cut -= sum(cut for _, _, cut in self.open[at:])
+        self.cut -= sum(e.cut for e in self.open[at:])
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1].tag == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if tag not in INLINE:
             self._flush()
             for at in range(len(self.open) - 1, -1, -1):
-                if tag in ENDED_BY.get(self.open[at][0], ()):
+                if tag in ENDED_BY.get(self.open[at].tag, ()):
                     self._close(at)
-                elif self.open[at][0] not in INLINE and self.open[at][0] not in ENDED_BY:
+                elif self.open[at].tag not in INLINE and self.open[at].tag not in ENDED_BY:
                     break
         if tag in VOID:
             return
         given = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        names = " ".join(given.get(k, "") for k in ("class", "id", "role"))
-        article = tag in ARTICLE or tag in ("html", "body")
+        named = bool(NAMED.search(" ".join(["", *(given.get(k, "") for k in ("class", "id", "role"))])))
         # An article may have a header of its own, with the headline.
-        inside = tag == "header" and any(t in ARTICLE for t, _, _ in self.open)
-        cut = (tag in FURNITURE and not inside) or "hidden" in given or (not article and bool(NAMED.search(names)))
-        self.open.append((tag, f"{tag}.{given.get('class', '')}", cut))
+        inside = tag == "header" and any(e.tag in ARTICLE for e in self.open)
+        cut = (tag in FURNITURE and not inside) or "hidden" in given
+        doubt = article = None
+        self.number += 1
+        if tag == "main" and not cut:
+            self.around_main.update(self._doubts())
+        elif tag == "article" and not named:
+            article = self.number
+            self.around[article] = self._doubts()
+        elif tag == "form" or (named and tag not in ("article", "main", "html", "body")):
+            self._flush()
+            doubt = self.number
+        self.open.append(Element(tag, f"{tag}.{given.get('class', '')}", cut, doubt, article))
         self.cut += cut
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,14 +152,27 @@ class Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].tag == tag:
                 self._close(at)
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.cut:
             self.parts.append(data)
 
+    def kept(self) -> list[tuple[str, bool, str]]:
+        """The blocks without those of doubtful elements that do not enclose the page's content."""
+        articles = [a for a in self.around if self.sizes[a]]
+        spared = set(self.around_main)
+        if articles:
+            spared.update(self.around[max(articles, key=self.sizes.__getitem__)])
+        else:
+            total = sum(len(text) for _, _, text in self.blocks)
+            spared.update(number for number, size in self.sizes.items() if 2 * size > total)
+        return [block for block, doubts in zip(self.blocks, self.doubts) if spared.issuperset(doubts)]
+
 
 def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     """The blocks of one page in page order."""
@@ -124,7 +180,7 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     parser.feed(html or "")
     parser.close()
     parser._flush()
-    return parser.blocks
+    return parser.kept()
 
 
 def _branches(pages: DataFrame) -> DataFrame:

@@ -223,6 +223,24 @@ def test_main_text_of_made_up_pages(spark):
     assert got[99] == got[100] == ""
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='content no-sidebar'><article>Text</article></div>",
+        "<div class='page has-header'><p>Text</div><div class='x-menu'>M</div>",
+        "<div class='header-layout'><article>Text</article><div class='comments'><article class='comment'>Long reply</article></div></div>",
+        "<main><div class='menu-layout'><article>Text</article></div></main><div class='related'><article>T</article></div>",
+        "<form><p>Text</p><div class='search'>S</div></form>",
+        "<html><head><title>T</title><meta charset='utf-8'><body><p>Text",
+        "<title>T</title><p>Text",
+        "<head><title>T</title>Text",
+        "<article>Text <span class='share'>Share</span></article>",
+    ],
+)
+def test_names_and_open_heads_leave_the_content(html):
+    assert [text for _, _, text in site_style.page_blocks(html)] == ["Text"]
+
+
 def test_empty_tables(spark, docs, odd):
     none = docs.limit(0)
     bench = spark.read.parquet(f"{odd}/benchmark.parquet")
