@@ -1,14 +1,17 @@
 """Main text of web pages by site style trees.
 
 The pages of a host are merged into one tree of styles: a branch is the path of
-tags and classes that leads to a block of text. Branches whose text is much the
-same on every page, such as menus and notices, tell little; the entropy of a
-branch's texts over the host's pages measures that, and branches of low
-importance are cut from each page. Elements that HTML itself marks as page
-furniture go in any case. Elements whose class, id or role names furniture, and
+tags and classes that leads to a block of text. A text that stands in its branch
+on many pages, such as a notice, tells little: its importance is the information of
+meeting it on a page that has the branch, and texts of low importance are cut from
+each page, inside articles too. Pages with the same content count once, and a page that consists
+mostly of repeated texts is a near copy of others and keeps its content whole, so
+copies survive. Text beside an article is no part of the content and counts for
+every page.
+
+Elements that HTML itself marks as page furniture go in any case. Elements whose class, id or role names furniture, and
 forms, go unless they enclose the page's main element or largest article or, on a
-page without articles, most of its text. Text inside an article or main element is never
-cut for being repeated, so copies of an article on one host survive.
+page without articles, most of its text.
 
 Defined results for odd rows: a null, empty or text-free page gives an empty
 text; hosts with fewer than ``MIN_PAGES`` pages are judged by elements alone;
@@ -183,46 +186,68 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     return parser.kept()
 
 
-def _branches(pages: DataFrame) -> DataFrame:
-    """host, branch and text hash of every block outside articles, once per page and text."""
+def coded(page: str, blocks: list[tuple[str, bool, str]]) -> list[tuple[bool, int, int, int]]:
+    """Per block: whether it is content, and codes of its branch, of its branch and text, and of the page it counts for."""
+
+    def code(*parts: str) -> int:
+        return xxhash.xxh64_intdigest("\0".join(parts)) >> 1
+
+    articles = any(article for _, article, _ in blocks)
+    copy = code("content", *(text for _, article, text in blocks if article or not articles))
+    rows = []
+    for branch, article, text in blocks:
+        content = article or not articles
+        branch = f"{content} {branch}"
+        rows.append((content, code(branch), code(branch, text), copy if content else code("page", page)))
+    return rows
+
+
+def _texts(pages: DataFrame) -> DataFrame:
+    """host, branch, text and page (as codes) of every block, and of every branch as a text of its own."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = {
-                (number, host, branch, xxhash.xxh64_intdigest(text) >> 1)
-                for number, (host, html) in enumerate(zip(b["host"], b["html"]))
-                for branch, article, text in page_blocks(html)
-                if not article
+                (host, branch, text, page)
+                for number, host, url, html in zip(b["page_id"], b["host"], b["url"], b["html"])
+                for _, branch, code, page in coded(f"{number} {url}", page_blocks(html))
+                for text in (branch, code)
             }
-            yield pd.DataFrame([r[1:] for r in rows], columns=["host", "branch", "content"])
+            yield pd.DataFrame(list(rows), columns=["host", "branch", "content", "page"])
 
-    return pages.select("host", "html").mapInPandas(run, "host string, branch string, content long")
+    return pages.select("page_id", "host", "url", "html").mapInPandas(run, "host string, branch long, content long, page long")
 
 
-def weak_branches(pages: DataFrame) -> DataFrame:
-    """Per host, the ``branches`` of its style tree whose texts have low entropy over its pages."""
-    seen = _branches(pages).groupBy("host", "branch", "content").agg(F.count("*").alias("n"))
-    seen = seen.where("host <> ''")
-    tree = seen.groupBy("host", "branch").agg(
-        F.sum("n").alias("total"), F.sum(F.col("n") * F.log("n")).alias("weighted")
-    )
-    # Entropy of the texts over that of as many different ones: 1 if no text repeats, 0 if all are equal.
-    importance = (F.log("total") - F.col("weighted") / F.col("total")) / F.log("total")
-    weak = tree.where((F.col("total") >= MIN_PAGES) & (importance < LEAST_IMPORTANCE))
-    return weak.groupBy("host").agg(F.collect_set("branch").alias("weak"))
+def weak_texts(pages: DataFrame) -> DataFrame:
+    """Per host, the codes of the texts in its style tree that tell little, as ``weak``."""
+    seen = _texts(pages.where("host <> ''")).distinct()
+    seen = staged(seen.groupBy("host", "branch", "content").agg(F.count("*").alias("n")), "page-texts")
+    tree = seen.where("content = branch").select("host", "branch", F.col("n").alias("pages")).where(F.col("pages") >= MIN_PAGES)
+    # 1 for a text that stands on one page, 0 for one on every page that has the branch.
+    importance = 1 - F.log("n") / F.log("pages")
+    weak = seen.where("n > 1 and content <> branch").join(tree, ["host", "branch"]).where(importance < LEAST_IMPORTANCE)
+    return weak.groupBy("host").agg(F.collect_set("content").alias("weak"))
+
+
+def main_text(html: str | None, weak: frozenset[int]) -> str:
+    """The page's text without ``weak`` ones, unless these are most of its content."""
+    blocks = page_blocks(html)
+    if not weak:
+        return " ".join(text for _, _, text in blocks)
+    rows = [(content, code in weak, text) for (content, _, code, _), (_, _, text) in zip(coded("", blocks), blocks)]
+    size = sum(len(text) for content, _, text in rows if content)
+    copied = 2 * sum(len(text) for content, repeated, text in rows if content and repeated) > size
+    return " ".join(text for content, repeated, text in rows if not repeated or (content and copied))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text (its main text) and n_chars (code points)."""
     rows = with_address(pages.select("page_id", "url", "html")).drop("path")
-    weak = staged(weak_branches(rows), "weak-branches")
+    weak = staged(weak_texts(rows), "weak-texts")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            texts = []
-            for html, weak in zip(b["html"], b["weak"]):
-                cut = frozenset(() if weak is None else weak)
-                texts.append(" ".join(t for branch, article, t in page_blocks(html) if article or branch not in cut))
+            texts = [main_text(html, frozenset(() if weak is None else weak)) for html, weak in zip(b["html"], b["weak"])]
             yield pd.DataFrame({"page_id": b["page_id"], "url": b["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     return rows.join(weak, "host", "left").select("page_id", "url", "html", "weak").mapInPandas(

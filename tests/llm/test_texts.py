@@ -241,6 +241,24 @@ def test_names_and_open_heads_leave_the_content(html):
     assert [text for _, _, text in site_style.page_blocks(html)] == ["Text"]
 
 
+def test_copies_keep_their_text_and_repeated_notices_go(spark):
+    def page(number, tag):
+        own = "".join(f"<p>Paragraph {k} of page {number}</p>" for k in range(10))
+        return f"<{tag} class='content'>{own}<p>All rights are ours</p></{tag}>"
+
+    # Two hosts, with and without article elements: 60 copies of one page, and 20 others.
+    rows = [(i, f"http://{tag}.example/{i}", page(max(i - 59, 0), tag)) for tag in ("div", "article") for i in range(80)]
+    # Near copies: each has one paragraph of its own.
+    rows += [(i, f"http://near.example/{i}", page(0, "div").replace("Paragraph 3", f"Version {i}")) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for r in site_style.main_texts(pages).collect():
+        near = "near" in r["url"]
+        number = 0 if near else max(r["page_id"] - 59, 0)
+        own = [f"Paragraph {k} of page {number}" for k in range(10) if not (near and k == 3)]
+        assert all(text in r["text"] for text in own)
+        assert near or "rights" not in r["text"]
+
+
 def test_empty_tables(spark, docs, odd):
     none = docs.limit(0)
     bench = spark.read.parquet(f"{odd}/benchmark.parquet")
