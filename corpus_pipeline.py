@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopbeam.llm import length_buckets, line_dedup, quality_outliers, simhash, winnowing
-from shopbeam.llm.common import SPACED_WORD, read_table, staged, without
+from shopbeam.llm.common import SPACED_WORD, read_table, staged, text_key, without
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,9 +26,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    return without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Keeps one row of each group of near copies: that with the smallest id, or any if all lack one."""
+    groups = staged(simhash.components(docs, shingle=3, distance=3), "near-copies")
+    # A struct with a null id would be the smallest.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = groups.groupBy("component").agg(F.min(place).alias("first"))
+    others = groups.join(first, "component").where(place != F.col("first"))
+    # Rows delivered more than once share id and text.
+    kept = without(docs, others).withColumn("_text_key", text_key(F.col("text")))
+    return kept.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -229,15 +229,22 @@ def batch_links(rows: pd.DataFrame, distance: int) -> pd.DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits), component_id, the smallest doc_id
     reachable over links of at most ``distance`` differing bits, and text_key."""
+    return components(docs, shingle, distance).drop("component")
+
+
+def components(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """``near_duplicates`` with ``component``, which tells components apart even where ids are null or repeat."""
     prints = staged(with_fingerprints(docs, shingle), "fingerprints")
     codes = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     labels = staged(component_labels(linked_fingerprints(codes.select("fingerprint"), distance)), "fingerprint-labels")
     labels = labels.withColumnRenamed("node", "fingerprint")
     linked = codes.join(labels, "fingerprint")
     heads = linked.groupBy("label").agg(F.min("first").alias("head"))
-    linked = staged(linked.join(heads, "label").select("fingerprint", "head"), "linked-fingerprints")
+    linked = staged(linked.join(heads, "label").select("fingerprint", "label", "head"), "linked-fingerprints")
     # Documents of unlinked fingerprints only share them with exact copies.
-    named = codes.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("head", "first").alias("component_id"))
+    named = codes.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("head", "first").alias("component_id"), F.coalesce("label", "fingerprint").alias("component")
+    )
     return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_key"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_key", "component"
     )

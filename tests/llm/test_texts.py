@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from shopbeam.llm import (
     length_buckets,
     license_spans,
@@ -151,6 +152,14 @@ def test_near_duplicates(docs, texts):
         assert r["component_id"] == ids[label[ids.index(r["doc_id"])]]
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (None, c), (1, d), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (None, b), (None, c), (1, d), (3, None)])
+
+
 def test_dense_fingerprint_groups():
     codes = np.unique(np.random.default_rng(1).integers(0, 1 << 12, 1500).astype(np.uint64) << np.uint64(3))
     codes = codes[np.argsort(simhash.gray_rank(codes))]
