@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopbeam.llm import length_buckets, line_dedup, quality_outliers, simhash, winnowing
+from shopbeam.llm import line_dedup, quality_outliers, queries, simhash, winnowing
 from shopbeam.llm.common import SPACED_WORD, read_table, staged, text_key, without
 
 
@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Deals the documents to batches with little padding."""
-    return length_buckets.packed(docs)
+    return queries.batches(docs)
 
 
 STAGES = [

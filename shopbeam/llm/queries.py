@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopbeam.config import run_folder
 from shopbeam.llm import (
@@ -54,9 +55,14 @@ def document_token_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return token_blocks.read_tokens(spark, path)
 
 
+def batches(docs: DataFrame) -> DataFrame:
+    """Every document's place in batches with little padding, by its number of tokens."""
+    return length_buckets.packed(docs, tokens=token_counts.n_tokens(F.col("text"), _tokenizer("byte_bpe_50k.json")))
+
+
 def document_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in batches with little padding."""
-    return length_buckets.packed(read_table(spark, folder, "documents"))
+    """``batches`` of all documents."""
+    return batches(read_table(spark, folder, "documents"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space and the word after it, by Unicode's white space (Python adds \x1c to \x1f).
@@ -121,6 +121,17 @@ def piece_counts(path: str) -> PieceCounts:
     return PieceCounts(path)
 
 
+def n_tokens(text: Column, tokenizer_file: str) -> Column:
+    """The number of tokens of ``text``; a null text has none."""
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        counts = piece_counts(tokenizer_file)
+        return pd.Series([counts.of(t) if t else 0 for t in texts], dtype="int64")
+
+    return count(text)
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:
     """One row per document: doc_id, n_bytes (UTF-8), n_tokens, and over_limit (n_tokens > ``limit``).
 

@@ -18,6 +18,7 @@ from shopbeam.llm import (
     license_spans,
     line_dedup,
     quality_outliers,
+    queries,
     simhash,
     site_style,
     token_blocks,
@@ -213,6 +214,17 @@ def test_batches_keep_all_documents_within_budget(docs, texts):
     assert all(n == 1 or n * length <= 2000 for (length, _, _), n in sizes.items())
 
 
+def test_batches_are_packed_by_tokens(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = ["漢字仮名交じり文" * 50, "one two", "x1y2" * 300, "", None]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for packed in (queries.document_batches(spark, str(tmp_path)), corpus_pipeline.pack(spark, docs, str(tmp_path))):
+        assert {r["doc_id"]: r["n_tokens"] for r in packed.collect()} == {i: len(library.encode(t or "").ids) for i, t in enumerate(rows)}
+
+
 def test_license_places_and_labels(docs, texts):
     for r in license_spans.license_spans(docs).collect():
         words, at = plain(texts[r["doc_id"]]), []
