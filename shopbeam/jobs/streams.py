@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopbeam.config import run_folder
-from shopbeam.sources.streams import read_actions_stream, read_ads_log_stream
+from shopbeam.sources.streams import read_actions_stream, read_ads_log_stream, read_blacklist_edits_stream
 from shopbeam.sources.tables import read_blacklist_seed
 from shopbeam.streaming import blacklist as SB
 from shopbeam.streaming import categories as SC
@@ -91,6 +91,14 @@ def ad_blacklist_stream(spark: SparkSession, folder: str, threshold: int = 100,
     return SB.blacklist_counters(spark, run)
 
 
+def blacklist_live_edits(spark: SparkSession, folder: str, threshold: int = 100, run_path: str | None = None) -> DataFrame:
+    """The blacklist stream with the bans that operators add by hand while it runs."""
+    run = _run(spark, "blacklist_live_edits", run_path)
+    raw, edits = read_ads_log_stream(spark, folder), read_blacklist_edits_stream(spark, folder)
+    run_to_end(SB.start_blacklist(raw, read_blacklist_seed(spark, folder), run, threshold, edits=edits))
+    return SB.blacklist_counters(spark, run)
+
+
 def category_top10_stream(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
     run = _run(spark, "category_top10_stream", run_path)
     run_to_end(SC.start_category_top10(read_actions_stream(spark, folder), run))

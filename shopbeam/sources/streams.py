@@ -61,6 +61,11 @@ def read_actions_stream(
     )
 
 
+def read_blacklist_edits_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Bans that operators add by hand, as a stream of ``edit_id, edited_at, user_id``."""
+    return read_table_stream(spark, folder, "blacklist_edits", "blacklist_edits")
+
+
 def kafka_ads_log(spark: SparkSession, servers: str, topic: str = "ads_log",
                   starting_offsets: str = "latest") -> DataFrame:
     """The click topic read from Kafka, shaped like the ``ads_log`` table.

@@ -61,6 +61,12 @@ BLACKLIST_SEED = T.StructType([
     T.StructField("added_at", T.TimestampType()),
 ])
 
+BLACKLIST_EDITS = T.StructType([
+    T.StructField("edit_id", T.LongType()),
+    T.StructField("edited_at", T.TimestampType()),
+    T.StructField("user_id", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "user_visit_action": USER_VISIT_ACTION,
     "ads_log": ADS_LOG,
@@ -68,6 +74,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "product_info": PRODUCT_INFO,
     "city_info": CITY_INFO,
     "blacklist_seed": BLACKLIST_SEED,
+    "blacklist_edits": BLACKLIST_EDITS,
 }
 
 
