@@ -51,3 +51,7 @@ def visit_action_load(spark: SparkSession, folder: str, table: str = "user_visit
     actions = read_actions(spark, folder)
     L.quarantined_actions(actions).write.parquet(run_folder(spark, "visit_action_load/quarantine"))
     return replace_table(L.loadable_actions(actions), table, table_location(spark, table))
+
+
+def user_activity_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    return A.user_activity_deciles(read_actions(spark, folder))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopbeam.config import run_folder
 from shopbeam.plans import ads as A
 from shopbeam.plans import blacklist as B
+from shopbeam.plans import reach as R
 from shopbeam.sinks.tables import write_lines
 from shopbeam.sources.clicks import click_lines, reject_clicks, split_clicks
 from shopbeam.sources.tables import read_ads_log, read_blacklist_seed
@@ -120,3 +121,14 @@ def clean_area_city_ad_daily_counts(spark: SparkSession, folder: str, threshold:
 
 def seed_blacklist_filter(spark: SparkSession, folder: str) -> DataFrame:
     return B.seed_blacklist_filter(read_ads_log(spark, folder), read_blacklist_seed(spark, folder))
+
+
+def ad_click_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return A.ad_click_cube(read_ads_log(spark, folder))
+
+
+def ad_range_reach_approx(spark: SparkSession, folder: str, ranges=R.DEFAULT_RANGES) -> DataFrame:
+    """Summarizes the click log's users per day and ad in a fresh store, and answers the ranges from it."""
+    store = run_folder(spark, "ad_daily_users")
+    R.add_days(read_ads_log(spark, folder), store)
+    return R.range_reach(spark, store, ranges)

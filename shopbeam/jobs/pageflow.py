@@ -71,3 +71,8 @@ def session_entry_exit(spark: SparkSession, folder: str, start=DEFAULT_START, en
 
 def session_summary(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     return P.session_summary(read_actions(spark, folder), start, end)
+
+
+def page_path_funnel(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END,
+                     path=DEFAULT_PATH) -> DataFrame:
+    return P.page_path_funnel(read_actions(spark, folder), start, end, path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopbeam.functions.actions import item_ids, kind, kind_counts
 from shopbeam.functions.timerange import DEFAULT_END, DEFAULT_START, action_time
 from shopbeam.functions.wallclock import wall_clock_start
+from shopbeam.operators.ranks import with_rank
 from shopbeam.operators.topk import top_n
 from shopbeam.plans.categories import actions_in_range, rank_order
 
@@ -102,6 +103,22 @@ def page_daily_visitors_approx(actions: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
+def user_activity_deciles(actions: DataFrame, groups: int = 10) -> DataFrame:
+    """Every user's number of actions, place among all users by it, and tenth of that order, 1 for the most active.
+
+    Larger tenths come first. Ranks are exact, and no task sorts all users.
+    """
+    users = actions.groupBy("user_id").agg(F.count(F.lit(1)).alias("action_count"))
+    ranked = with_rank(users, [F.col("action_count").desc(), F.col("user_id").asc()], rank="activity_rank", total="users")
+    # The first ``larger`` groups hold one user more than the others.
+    size, larger, before = F.expr(f"users div {groups}"), F.col("users") % groups, F.col("activity_rank") - 1
+    in_larger = larger * (size + 1)
+    group = F.when(before < in_larger, F.floor(before / (size + 1))).otherwise(
+        larger + F.floor((before - in_larger) / F.greatest(size, F.lit(1)))
+    )
+    return ranked.select("user_id", "action_count", "activity_rank", (group + 1).cast("int").alias("decile"))
+
+
 def session_length_quantiles_approx(actions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per day of a session's first action: sessions and approximate p50, p90, p99 of their lengths.
 

@@ -87,3 +87,9 @@ VISIT_ACTION_LOAD_SQL = """SELECT action_id, TRY_CAST(date AS DATE) AS date, use
   city_id
 FROM user_visit_action
 WHERE TRY_CAST(date AS DATE) IS NOT NULL AND TRY_CAST(action_time AS TIMESTAMP) IS NOT NULL"""
+
+USER_ACTIVITY_DECILES_SQL = """WITH users AS (
+  SELECT user_id, count(*) AS action_count FROM user_visit_action GROUP BY user_id
+)
+SELECT user_id, action_count, row_number() OVER ranked AS activity_rank, CAST(ntile(10) OVER ranked AS INTEGER) AS decile
+FROM users WINDOW ranked AS (ORDER BY action_count DESC, user_id)"""

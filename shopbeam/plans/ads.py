@@ -201,3 +201,22 @@ def blacklist_users(ads_log: DataFrame, threshold: int = 100) -> DataFrame:
         .agg(F.max("click_count").alias("max_click_count"))
     )
 
+
+
+def ad_click_cube(ads_log: DataFrame) -> DataFrame:
+    """Clicks and distinct users for every mix of day, area, city and ad; null stands for all values of a column.
+
+    Clicks are first counted per user and full key, in one scan. Each mix is
+    then reduced to one row per user, so even the grand total's distinct
+    users are counted in parallel and no user list is ever held.
+    """
+    keys = ["date", "area", "city", "ad_id"]
+    base = clicks(ads_log).groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("clicks"))
+    mixes = [[k for i, k in enumerate(keys) if not mask >> i & 1] for mask in range(2 ** len(keys))]
+    columns = [F.col(k) for k in [*keys, "user_id"]]
+    per_user = base.groupingSets([[F.col(k) for k in [*mix, "user_id"]] for mix in mixes], *columns).agg(
+        F.grouping_id().alias("mix"), F.sum("clicks").alias("clicks")
+    )
+    return per_user.groupBy("mix", *keys).agg(
+        F.sum("clicks").alias("click_count"), F.count(F.lit(1)).alias("user_count")
+    ).drop("mix")

@@ -149,3 +149,14 @@ SELECT record_id, user_id, ad_id, event_time FROM kept"""
 CLEAN_AREA_CITY_AD_DAILY_COUNTS_SQL = f"""{_BANS}
 SELECT date, area, city, ad_id, CAST(count(*) AS BIGINT) AS click_count FROM kept
 GROUP BY date, area, city, ad_id"""
+
+AD_CLICK_CUBE_SQL = f"""WITH {_VALID}
+SELECT date, area, city, ad_id, count(*) AS click_count, count(DISTINCT user_id) AS user_count
+FROM clicks GROUP BY CUBE (date, area, city, ad_id) HAVING count(*) > 0"""
+
+AD_RANGE_REACH_EXACT_SQL = f"""WITH {_VALID}, ranges AS (
+  SELECT unnest([DATE '2026-03-02', DATE '2026-03-03', DATE '2026-03-07']) AS first_day,
+         unnest([DATE '2026-03-08', DATE '2026-03-05', DATE '2026-03-08']) AS last_day
+)
+SELECT first_day, last_day, ad_id, count(*) AS click_count, count(DISTINCT user_id) AS users
+FROM clicks JOIN ranges ON date BETWEEN first_day AND last_day GROUP BY first_day, last_day, ad_id"""

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ from shopbeam.functions.timerange import (
     parse_path,
 )
 from shopbeam.functions.wallclock import wall_clock_start
+from shopbeam.operators.ranks import with_rank
 from shopbeam.operators.sequence import with_next
 
 CHUNK_UNIT = "minute"
@@ -46,8 +47,9 @@ def _session_order() -> list[F.Column]:
     return [F.col("t").asc(), F.col("action_id").asc(), F.col("page_id").asc()]
 
 
-def jumps(visits: DataFrame, by_day: bool = False) -> DataFrame:
-    """One row per jump: from_page, to_page (and day when ``by_day``, cutting sessions at midnight)."""
+def _moves(visits: DataFrame, by_day: bool = False) -> DataFrame:
+    """One row per visit: from_page and the next page of its session, null for the last
+    (and day when ``by_day``, cutting sessions at midnight)."""
     group = ["session_id"]
     if by_day:
         visits = visits.withColumn("day", F.to_date("t"))
@@ -60,9 +62,26 @@ def jumps(visits: DataFrame, by_day: bool = False) -> DataFrame:
         ["page_id"],
     )
     keep = ["day"] if by_day else []
-    return paired.where(F.col("next_page_id").isNotNull()).select(
-        *keep, F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page")
-    )
+    return paired.select(*keep, F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"))
+
+
+def jumps(visits: DataFrame, by_day: bool = False) -> DataFrame:
+    """One row per jump: from_page, to_page (and day when ``by_day``)."""
+    return _moves(visits, by_day).where(F.col("to_page").isNotNull())
+
+
+def _conversion(visits: DataFrame, by_day: bool = False) -> DataFrame:
+    """Jumps, visits of the source page and percent of every observed page pair.
+
+    Visits that end a session are counted as moves to no page, so a page's
+    visits are the sum over its pairs and the log is read once.
+    """
+    page = ["day", "from_page"] if by_day else ["from_page"]
+    counts = _moves(visits, by_day).groupBy(*page, "to_page").agg(F.count(F.lit(1)).alias("jump_count"))
+    total = F.sum("jump_count").over(Window.partitionBy(*page)).alias("visit_count")
+    return counts.select("*", total).where(F.col("to_page").isNotNull()).withColumn(
+        "conversion_pct", F.expr("(100 * jump_count) div visit_count")
+    ).select(*page, "to_page", "jump_count", "visit_count", "conversion_pct")
 
 
 def page_visits(actions: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -130,21 +149,12 @@ def path_step_jumps(
     )
 
 
-def _with_conversion(df: DataFrame) -> DataFrame:
-    return df.withColumn(
-        "conversion_pct", F.expr("(100 * jump_count) div visit_count")
-    )
-
-
 def page_jump_conversion(
     actions: DataFrame, start=DEFAULT_START, end=DEFAULT_END, path=DEFAULT_PATH
 ) -> DataFrame:
     """Single-step conversion along the path: jumps, visits of the source page, percent."""
-    step_jumps = path_step_jumps(actions, start, end, path)
-    visits = page_visits(actions, start, end).withColumnRenamed("page_id", "from_page")
-    return _with_conversion(step_jumps.join(visits, "from_page")).select(
-        "from_page", "to_page", "jump_count", "visit_count", "conversion_pct"
-    )
+    steps = F.broadcast(path_steps(actions.sparkSession, path))
+    return _conversion(_visits(actions, start, end)).join(steps, ["from_page", "to_page"], "left_semi")
 
 
 def conversion_lines(conversion: DataFrame) -> DataFrame:
@@ -156,28 +166,14 @@ def conversion_lines(conversion: DataFrame) -> DataFrame:
 
 def page_pair_conversion(actions: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Conversion of every observed page pair."""
-    pairs = page_transitions(actions, start, end)
-    visits = page_visits(actions, start, end).withColumnRenamed("page_id", "from_page")
-    return _with_conversion(pairs.join(visits, "from_page")).select(
-        "from_page", "to_page", "jump_count", "visit_count", "conversion_pct"
-    )
+    return _conversion(_visits(actions, start, end))
 
 
 def page_jump_conversion_by_day(actions: DataFrame, path=DEFAULT_PATH) -> DataFrame:
     """Single-step conversion per calendar day of action time, sessions cut at midnight."""
     visits = _visits(actions, None, None).where(F.col("t").isNotNull())
     steps = F.broadcast(path_steps(actions.sparkSession, path))
-    step_jumps = (
-        jumps(visits, by_day=True)
-        .join(steps, ["from_page", "to_page"], "left_semi")
-        .groupBy("day", "from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("jump_count"))
-    )
-    day_visits = (
-        visits.groupBy(F.to_date("t").alias("day"), F.col("page_id").alias("from_page"))
-        .agg(F.count(F.lit(1)).alias("visit_count"))
-    )
-    return _with_conversion(step_jumps.join(day_visits, ["day", "from_page"])).select(
+    return _conversion(visits, by_day=True).join(steps, ["from_page", "to_page"], "left_semi").select(
         "day", "from_page", "to_page", "jump_count", "visit_count", "conversion_pct"
     )
 
@@ -190,20 +186,53 @@ def multi_path_conversion(
 ) -> DataFrame:
     """Single-step conversion for several named paths from one pass over the jumps."""
     steps = F.broadcast(_named_steps(actions.sparkSession, paths))
-    wanted = steps.select("from_page", "to_page").distinct()
-    pair_jumps = (
-        jumps(_visits(actions, start, end))
-        .join(wanted, ["from_page", "to_page"], "left_semi")
-        .groupBy("from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("jump_count"))
-    )
-    visits = page_visits(actions, start, end).withColumnRenamed("page_id", "from_page")
-    per_pair = _with_conversion(pair_jumps.join(visits, "from_page"))
-    return steps.join(per_pair, ["from_page", "to_page"]).select(
+    return _conversion(_visits(actions, start, end)).join(steps, ["from_page", "to_page"]).select(
         "path_name", "from_page", "to_page", "jump_count", "visit_count", "conversion_pct"
     )
 
 
+def page_path_funnel(actions: DataFrame, start=DEFAULT_START, end=DEFAULT_END, path=DEFAULT_PATH,
+                     chunk_rows: int = 1000) -> DataFrame:
+    """Per step of the path: sessions that visited its pages up to here in order, other pages in between allowed.
+
+    A session is cut into chunks of ``chunk_rows`` visits. A chunk becomes an
+    array that says, for every number of steps taken before it, how many are
+    taken after it. Such arrays compose in order, again a thousand at a time,
+    so no task holds more of a huge session than one chunk.
+    """
+    pages = parse_path(path)
+    on_path = _visits(actions, start, end).where(F.col("page_id").isin(list(pages)))
+    placed = with_rank(on_path, _session_order(), ["session_id"], "place", "visits")
+    places = F.array(*[F.lit(p).cast("long") for p in pages])
+    none_read = F.array(*[F.lit(k) for k in range(len(pages) + 1)])
+
+    def visit(taken: F.Column, v: F.Column) -> F.Column:
+        return F.transform(taken, lambda k: F.when(F.get(places, k) == v["page_id"], k + 1).otherwise(k))
+
+    def then(taken: F.Column, c: F.Column) -> F.Column:
+        return F.transform(taken, lambda k: F.get(c["steps"], k))
+
+    def in_order(value: str, place: str, read) -> F.Column:
+        return F.aggregate(F.array_sort(F.collect_list(F.struct(place, value))), none_read, read).alias("steps")
+
+    chunks = placed.groupBy("session_id", F.expr(f"(place - 1) div {chunk_rows}").alias("chunk")).agg(
+        in_order("page_id", "place", visit)
+    )
+    longest = placed.agg(F.max("visits")).first()[0] or 0
+    while longest > chunk_rows:
+        longest = -(-longest // chunk_rows)
+        chunks = chunks.groupBy("session_id", F.expr(f"chunk div {chunk_rows}").alias("next")).agg(
+            in_order("steps", "chunk", then)
+        ).withColumnRenamed("next", "chunk")
+    # At most one row per step from here on.
+    reached = chunks.groupBy(F.get("steps", F.lit(0)).alias("taken")).agg(F.count(F.lit(1)).alias("sessions"))
+    counts = reached.where("taken > 0").select(F.explode(F.sequence(F.lit(1), "taken")).alias("step"), "sessions")
+    steps = actions.sparkSession.createDataFrame(list(enumerate(pages, 1)), "step int, page_id long")
+    return steps.join(counts, "step", "left").groupBy("step", "page_id").agg(
+        F.coalesce(F.sum("sessions"), F.lit(0)).alias("session_count")
+    )
+
+
 def session_entry_exit(actions: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per page: sessions entering on it, leaving from it, and single-row sessions on it.
 

@@ -111,3 +111,19 @@ SELECT session_id, CAST(count(*) AS BIGINT) AS action_count,
        min(t) AS first_time, max(t) AS last_time,
        CAST(date_diff('second', min(t), max(t)) AS BIGINT) AS duration_seconds
 FROM k GROUP BY session_id"""
+
+PAGE_PATH_FUNNEL_SQL = f"""WITH RECURSIVE {_RANGED}, placed AS (
+  SELECT coalesce('=' || session_id, '') AS session, page_id,
+         row_number() OVER (PARTITION BY session_id ORDER BY t, action_id, page_id) AS place
+  FROM ranged
+), path AS (SELECT unnest([1, 2, 3, 4, 5, 6, 7]) AS page_id, unnest([1, 2, 3, 4, 5, 6, 7]) AS step
+), reached AS (
+  SELECT session, 1 AS step, min(place) AS place FROM placed WHERE page_id = 1 GROUP BY session
+  UNION ALL
+  SELECT r.session, any_value(r.step) + 1, min(p.place)
+  FROM reached r JOIN path ON path.step = r.step + 1
+    JOIN placed p ON p.session = r.session AND p.place > r.place AND p.page_id = path.page_id
+  GROUP BY r.session
+)
+SELECT path.step, path.page_id, count(session) AS session_count
+FROM path LEFT JOIN reached ON reached.step = path.step GROUP BY path.step, path.page_id"""

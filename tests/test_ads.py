@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from shopbeam.jobs import activity as JA
 from shopbeam.jobs import ads as J
@@ -29,6 +30,8 @@ CASES = [
     ("blacklist_filtered_clicks", J.blacklist_filtered_clicks, S.BLACKLIST_FILTERED_CLICKS_SQL),
     ("clean_area_city_ad_daily_counts", J.clean_area_city_ad_daily_counts,
      S.CLEAN_AREA_CITY_AD_DAILY_COUNTS_SQL),
+    ("ad_click_cube", J.ad_click_cube, S.AD_CLICK_CUBE_SQL),
+    ("user_activity_deciles", JA.user_activity_deciles, AS.USER_ACTIVITY_DECILES_SQL),
     ("product_counts", JA.product_counts, AS.PRODUCT_COUNTS_SQL),
     ("product_top10", JA.product_top10, AS.PRODUCT_TOP10_SQL),
     ("search_keyword_top10", JA.search_keyword_top10, AS.SEARCH_KEYWORD_TOP10_SQL),
@@ -107,3 +110,44 @@ def test_visit_action_load(spark, data_root, folder_name):
     # Loading again replaces the content instead of appending.
     again = JA.visit_action_load(spark, folder, table=f"typed_{folder_name.replace('.', '_')}")
     assert again.count() == n
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_range_reach_within_5_percent(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    exact = {r[:3]: r[4] for r in duck_rows(duck(folder), S.AD_RANGE_REACH_EXACT_SQL)}
+    got = {tuple(r)[:3]: r.user_estimate for r in J.ad_range_reach_approx(spark, folder).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_new_days_leave_stored_summaries_alone(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from shopbeam.plans import reach
+    from shopbeam.sources.tables import ADS_LOG
+
+    def log(day, users):  # made-up clicks of one ad
+        ms = int(dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc).timestamp() * 1000)
+        return spark.createDataFrame([(u, 0, dt.datetime(2026, 3, day), f"{ms} n c {u} 1") for u in users], ADS_LOG)
+
+    store = str(tmp_path / "reach")
+    reach.add_days(log(2, range(4000)), store)
+    stored = {f: os.stat(f).st_mtime_ns for f in map(str, (tmp_path / "reach").rglob("*.parquet"))}
+    reach.add_days(log(3, range(2000, 6000)), store)
+    reach.add_days(log(2, range(100)), store)  # late copies
+    assert stored.items() <= {f: os.stat(f).st_mtime_ns for f in map(str, (tmp_path / "reach").rglob("*.parquet"))}.items()
+    got = reach.range_reach(spark, store, [("2026-03-02", "2026-03-03"), ("2026-03-02", "2026-03-02")] * 2).collect()
+    estimates = sorted(r.user_estimate for r in got)
+    assert len(got) == 2 and abs(estimates[0] - 4000) < 200 and abs(estimates[1] - 6000) < 300
+
+
+@pytest.mark.parametrize("users", [0, 3, 10, 27])
+def test_deciles_of_few_users(spark, users):
+    from shopbeam.plans import activity
+
+    rows = spark.range(users).select(F.col("id").alias("user_id"))
+    sizes = [users // 10 + (k < users % 10) for k in range(10)]
+    got = sorted((r.activity_rank, r.user_id, r.decile) for r in activity.user_activity_deciles(rows).collect())
+    assert got == [(i + 1, i, d) for i, d in enumerate(d for d, n in enumerate(sizes, 1) for _ in range(n))]

@@ -12,6 +12,7 @@ CASES = [
     ("path_page_visits", J.path_page_visits, S.PATH_PAGE_VISITS_SQL),
     ("path_step_jumps", J.path_step_jumps, S.PATH_STEP_JUMPS_SQL),
     ("page_jump_conversion", J.page_jump_conversion, S.PAGE_JUMP_CONVERSION_SQL),
+    ("page_path_funnel", J.page_path_funnel, S.PAGE_PATH_FUNNEL_SQL),
     ("page_pair_conversion", J.page_pair_conversion, S.PAGE_PAIR_CONVERSION_SQL),
     ("page_jump_conversion_by_day", J.page_jump_conversion_by_day, S.PAGE_JUMP_CONVERSION_BY_DAY_SQL),
     ("multi_path_conversion", J.multi_path_conversion, S.MULTI_PATH_CONVERSION_SQL),
@@ -76,3 +77,24 @@ def test_bounce_needs_one_row(spark):
             (2, "b", "2026-03-04 10:00:00", 3)]
     out = {r.page_id: tuple(r)[1:] for r in P.session_entry_exit(_actions(spark, rows)).collect()}
     assert out == {3: (2, 2, 1)}
+
+
+def test_path_funnel_in_small_chunks_equals_a_walk(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made-up visits: one session holds half of them, one has no id; many share a second; the path repeats a page.
+    rows = [
+        (i, "2026-03-04", 1, rng.choice(["big"] * 9 + [None, *"abcdefgh"]), rng.randint(1, 6),
+         f"2026-03-04 10:00:{rng.randint(0, 59):02d}", None, -1, -1, None, None, None, None, 1)
+        for i in range(400)
+    ]
+    path = (2, 4, 2, 1, 6, 9)
+    sessions = {}
+    for r in sorted(rows, key=lambda r: (r[5], r[0], r[4])):
+        taken = sessions.setdefault(r[3], [0])
+        taken[0] += taken[0] < len(path) and path[taken[0]] == r[4]
+    got = P.page_path_funnel(spark.createDataFrame(rows, USER_VISIT_ACTION), path=path, chunk_rows=4).collect()
+    assert sorted(map(tuple, got)) == [
+        (k, page, sum(t[0] >= k for t in sessions.values())) for k, page in enumerate(path, 1)
+    ]
