@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shopbeam.config import run_folder
 from shopbeam.sources.streams import read_actions_stream, read_ads_log_stream, read_blacklist_edits_stream
 from shopbeam.sources.tables import read_blacklist_seed
+from shopbeam.streaming import attribution as SA
+from shopbeam.streaming import billing as SU
 from shopbeam.streaming import blacklist as SB
+from shopbeam.streaming import bursts as SBU
 from shopbeam.streaming import categories as SC
 from shopbeam.streaming import clicks as S
+from shopbeam.streaming import visits as SV
 from shopbeam.streaming.runner import run_to_end
 
 
@@ -103,3 +107,27 @@ def category_top10_stream(spark: SparkSession, folder: str, run_path: str | None
     run = _run(spark, "category_top10_stream", run_path)
     run_to_end(SC.start_category_top10(read_actions_stream(spark, folder), run))
     return SC.category_top10(spark, run)
+
+
+def ad_unique_clicks_stream(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "ad_unique_clicks_stream", run_path)
+    run_to_end(SU.start_unique_clicks(read_ads_log_stream(spark, folder), run))
+    return SU.unique_clicks(spark, run)
+
+
+def ad_order_attribution_stream(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "ad_order_attribution_stream", run_path)
+    run_to_end(SA.start_attribution(read_ads_log_stream(spark, folder), read_actions_stream(spark, folder), run))
+    return SA.order_credits(spark, run)
+
+
+def user_visits_stream(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "user_visits_stream", run_path)
+    run_to_end(SV.start_visits(read_actions_stream(spark, folder), run))
+    return SV.visits(spark, run)
+
+
+def ad_click_bursts_stream(spark: SparkSession, folder: str, run_path: str | None = None) -> DataFrame:
+    run = _run(spark, "ad_click_bursts_stream", run_path)
+    run_to_end(SBU.start_bursts(read_ads_log_stream(spark, folder), run))
+    return SBU.bursts(spark, run)

@@ -45,12 +45,13 @@ def reject_reason(line: Column) -> Column:
     )
 
 
-def split_clicks(ads_log: DataFrame) -> DataFrame:
+def split_clicks(ads_log: DataFrame, keep_line: bool = False) -> DataFrame:
     """The valid messages with their fields: record_id, broker_time, epoch_ms, event_time,
     area, city, user_id, ad_id.
 
     Validity is tested once, as a filter. A time too large for a timestamp
-    leaves epoch_ms and event_time null.
+    leaves epoch_ms and event_time null. With ``keep_line`` the fields are also
+    returned as one text, click_line, in which resent copies are equal.
     """
     fields = _fields(F.col("line"))
     clicks = ads_log.where(reject_reason(F.col("line")).isNull())
@@ -62,9 +63,14 @@ def split_clicks(ads_log: DataFrame) -> DataFrame:
         epoch_ms.alias("epoch_ms"),
         F.timestamp_millis(epoch_ms).alias("event_time"),
         *[F.get(fields, i + 1).alias(name) for i, name in enumerate(CLICK_FIELDS)],
+        *[_click_line(fields).alias("click_line")] * keep_line,
     )
 
 
+def _click_line(fields: Column) -> Column:
+    return F.array_join(F.slice(fields, 1, 5), " ")
+
+
 def decode_clicks(ads_log: DataFrame, keep_epoch_ms: bool = False) -> DataFrame:
     """The valid clicks: record_id, broker_time, event_time, area, city, user_id, ad_id.
 
@@ -93,5 +99,5 @@ def click_lines(ads_log: DataFrame) -> DataFrame:
     fields = _fields(F.col("line"))
     return (
         ads_log.where(reject_reason(F.col("line")).isNull())
-        .select("record_id", F.array_join(F.slice(fields, 1, 5), " ").alias("value"))
+        .select("record_id", _click_line(fields).alias("value"))
     )
