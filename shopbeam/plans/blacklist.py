@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopbeam.functions.clicktime import day_in_zone, micro_batch
+from shopbeam.sinks.staging import staged
 from shopbeam.sources.clicks import decode_clicks
 
 
@@ -42,8 +43,11 @@ def unseeded_clicks(ads_log: DataFrame, seed: DataFrame, batch_seconds: int = 5)
     return batched_clicks(ads_log, batch_seconds).join(_seed_users(seed), "user_id", "left_anti")
 
 
-def _totals(clicks: DataFrame) -> DataFrame:
-    return clicks.groupBy("user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+def _slot_counts(ads_log: DataFrame, seed: DataFrame, batch_seconds: int) -> DataFrame:
+    """Clicks per (user, ad, batch) of users not on the seed list, stored: all else follows from these."""
+    clicks = unseeded_clicks(ads_log, seed, batch_seconds)
+    counts = clicks.groupBy("user_id", "ad_id", "batch_no").agg(F.count(F.lit(1)).alias("clicks"))
+    return staged(counts, "slot-counts")
 
 
 def _suspects(totals: DataFrame, threshold: int) -> DataFrame:
@@ -51,15 +55,14 @@ def _suspects(totals: DataFrame, threshold: int) -> DataFrame:
     return totals.where(F.col("click_count") >= threshold).select("user_id").distinct()
 
 
-def ban_counters(clicks: DataFrame, threshold: int = 100) -> DataFrame:
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("user_id", "ad_id").agg(F.sum("clicks").alias("click_count"))
+
+
+def ban_counters(counts: DataFrame, threshold: int = 100) -> DataFrame:
     """Per (user, ad, batch) of the users who get banned: clicks, and the user's ban batch."""
-    per_batch = (
-        clicks.join(_suspects(_totals(clicks), threshold), "user_id", "left_semi")
-        .groupBy("user_id", "ad_id", "batch_no")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-        # One shuffle on the user serves both windows below.
-        .repartition("user_id")
-    )
+    # One shuffle on the user serves both windows below.
+    per_batch = counts.join(_suspects(_totals(counts), threshold), "user_id", "left_semi").repartition("user_id")
     running = F.sum("clicks").over(
         Window.partitionBy("user_id", "ad_id").orderBy("batch_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -74,15 +77,10 @@ def ban_counters(clicks: DataFrame, threshold: int = 100) -> DataFrame:
 def blacklist_replay(ads_log: DataFrame, seed: DataFrame, threshold: int = 100,
                      batch_seconds: int = 5) -> DataFrame:
     """Final per (user, ad) counters of the blacklist stream, and whether the user ends banned."""
-    clicks = unseeded_clicks(ads_log, seed, batch_seconds)
-    totals = _totals(clicks)
+    counts = _slot_counts(ads_log, seed, batch_seconds)
+    totals = _totals(counts)
     never_banned = totals.join(_suspects(totals, threshold), "user_id", "left_anti")
-    banned = (
-        ban_counters(clicks, threshold)
-        .where(F.col("batch_no") <= F.col("ban_batch"))
-        .groupBy("user_id", "ad_id")
-        .agg(F.sum("clicks").alias("click_count"))
-    )
+    banned = _totals(ban_counters(counts, threshold).where(F.col("batch_no") <= F.col("ban_batch")))
     return never_banned.withColumn("banned", F.lit(False)).unionByName(banned.withColumn("banned", F.lit(True)))
 
 
@@ -90,7 +88,7 @@ def threshold_bans(ads_log: DataFrame, seed: DataFrame, threshold: int = 100,
                    batch_seconds: int = 5) -> DataFrame:
     """Users banned by the threshold: user_id, ban_batch."""
     return (
-        ban_counters(unseeded_clicks(ads_log, seed, batch_seconds), threshold)
+        ban_counters(_slot_counts(ads_log, seed, batch_seconds), threshold)
         .groupBy("user_id")
         .agg(F.min("ban_batch").alias("ban_batch"))
     )

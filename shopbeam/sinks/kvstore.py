@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_COL = "batch_id"
 
@@ -29,6 +30,17 @@ class ParquetKeyValueStore:
         """Store one micro-batch's rows, replacing an earlier attempt of the same batch."""
         df.write.mode("overwrite").parquet(f"{self.folder}/{BATCH_COL}={int(batch_id)}")
 
+    def batch(self, spark: SparkSession, batch_id: int, schema: StructType) -> DataFrame:
+        """The rows that one micro-batch stored; none before the first."""
+        if batch_id < 0:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.folder}/{BATCH_COL}={int(batch_id)}")
+
+    def last_batch(self, spark: SparkSession) -> DataFrame:
+        """The rows that the latest micro-batch stored."""
+        history = self.history(spark)
+        return history.where(F.col(BATCH_COL) == history.agg(F.max(BATCH_COL)).scalar()).drop(BATCH_COL)
+
     def _all(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.folder)
 

@@ -26,7 +26,6 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopbeam.functions.clicktime import micro_batch
 from shopbeam.sinks.kvstore import ParquetKeyValueStore
-from shopbeam.streaming.clicks import StreamRun, decoded
+from shopbeam.streaming.clicks import StreamRun, decoded, partial_counts
 from shopbeam.streaming.runner import start
 
 OUTPUT = T.StructType([
@@ -55,14 +54,6 @@ STATE = T.StructType([
 COUNTED = "user_id string, ad_id string, batch_no long, clicks long"
 
 
-def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Clicks per (user, ad, slot) of each Arrow batch."""
-    keys = ["user_id", "ad_id", "batch_no"]
-    for batch in batches:
-        counts = pa.Table.from_batches([batch]).group_by(keys).aggregate([([], "count_all")])
-        yield from counts.rename_columns([*keys, "clicks"]).to_batches()
-
-
 def _update(threshold: int):
     """Adds a user's counts to their state; a row without an ad is a ban made by hand in its slot."""
     def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -122,7 +113,7 @@ def start_blacklist(raw: DataFrame, seed: DataFrame, run: StreamRun, threshold:
         decoded(raw)
         .join(seed_users, "user_id", "left_anti")
         .select("user_id", "ad_id", "batch_no")
-        .mapInArrow(_partial_counts, COUNTED)
+        .mapInArrow(partial_counts(["user_id", "ad_id", "batch_no"]), COUNTED)
     )
     if edits is not None:
         by_hand = edits.select(

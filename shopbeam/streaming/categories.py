@@ -16,14 +16,19 @@ from shopbeam.streaming.runner import start
 
 def start_category_top10(actions: DataFrame, run: StreamRun, start_bound=DEFAULT_START,
                          end_bound=DEFAULT_END, n: int = 10, trigger: str | None = None) -> StreamingQuery:
-    """Running category counts; after every micro-batch the complete top ``n`` is rebuilt and stored."""
-    totals = run.store("category_totals", ["category_id"])
+    """Running category counts; after every micro-batch the complete top ``n`` is rebuilt and stored.
+
+    Counts only grow, so no category enters the ranking unless its own count
+    changed. The new ranking therefore follows from the last one and the
+    micro-batch's new totals.
+    """
     rankings = run.store("category_rankings", ["category_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        totals.write_batch(batch, batch_id)
-        best = top_n(totals.latest(batch.sparkSession), rank_order(), n)
-        rankings.write_batch(best, batch_id)
+        before = rankings.batch(batch.sparkSession, batch_id - 1, batch.schema)
+        measures = [F.max(c).alias(c) for c in batch.columns if c != "category_id"]
+        totals = batch.unionByName(before).groupBy("category_id").agg(*measures)
+        rankings.write_batch(top_n(totals, rank_order(), n), batch_id)
 
     events = actions.where(in_range(action_time(), start_bound, end_bound)).select(
         kind().alias("kind"), F.explode(item_ids("category")).alias("category_id")
@@ -34,8 +39,6 @@ def start_category_top10(actions: DataFrame, run: StreamRun, start_bound=DEFAULT
 
 def category_top10(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The ranking stored after the latest micro-batch."""
-    history = run.store("category_rankings", ["category_id"]).history(spark)
-    last = history.agg(F.max("batch_id")).scalar()
-    return history.where(F.col("batch_id") == last).select(
+    return run.store("category_rankings", ["category_id"]).last_batch(spark).select(
         "category_id", "click_count", "order_count", "pay_count"
     )

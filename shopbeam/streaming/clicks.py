@@ -10,11 +10,16 @@ checkpoint with the same totals.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopbeam.functions.clicktime import bucket_start, day_in_zone, micro_batch
 from shopbeam.operators.topk import top_n_per_group
@@ -87,52 +92,74 @@ def increment_totals(spark: SparkSession, run: StreamRun) -> DataFrame:
     return run.store("increments", DAY_KEYS).summed(spark, "click_count")
 
 
+def partial_counts(keys: list[str]):
+    """Counts the rows of each Arrow batch per ``keys``, so that few rows are shuffled for a hot key."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.Table.from_batches([batch]).group_by(keys).aggregate([([], "count_all")])
+            yield from counts.rename_columns([*keys, "clicks"]).to_batches()
+
+    return count
+
+
+def _running_totals(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Adds a city's clicks of one day to its ads' totals, one arrival batch after the other."""
+    totals = json.loads(state.get[0]) if state.exists else {}
+    counts = pd.concat(list(chunks)).groupby(["batch_no", "ad_id"])["clicks"].sum()
+    rows = []
+    for (batch_no, ad_id), n in counts.items():
+        totals[ad_id] = totals.get(ad_id, 0) + int(n)
+        rows.append((batch_no, *key, ad_id, totals[ad_id]))
+    state.update((json.dumps(totals),))
+    yield pd.DataFrame(rows, columns=["batch_no", *DAY_KEYS, "click_count"])
+
+
 def start_count_changes(raw: DataFrame, run: StreamRun, trigger: str | None = None) -> StreamingQuery:
-    """Per 5-second batch of arrival, the clicks each (day, area, city, ad) key got.
+    """The running total of every (day, area, city, ad) key after each 5-second batch of arrival that changed it.
 
-    A Spark micro-batch may hold several arrival batches; each is kept apart
-    by its ``batch_no`` so running totals can be read per arrival batch.
+    A Spark micro-batch may hold several arrival batches; each gets its own
+    rows. Totals are kept per day and city, so the state that a micro-batch
+    reads does not grow with history.
     """
     store = run.store("changes", ["batch_no", *DAY_KEYS])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("batch_no", *DAY_KEYS).agg(F.count(F.lit(1)).alias("clicks"))
-        store.write_batch(counts, batch_id)
-
-    return start(decoded(raw), run.checkpoint("changes"), "append", write, trigger)
+    keys = ["batch_no", *DAY_KEYS]
+    counted = decoded(raw).select(*keys).mapInArrow(
+        partial_counts(keys), "batch_no long, date date, area string, city string, ad_id string, clicks long"
+    )
+    totals = counted.groupBy("date", "area", "city").applyInPandasWithState(
+        _running_totals, "batch_no long, date date, area string, city string, ad_id string, click_count long",
+        "totals string", "update", GroupStateTimeout.NoTimeout,
+    )
+    return start(totals, run.checkpoint("changes"), "update", store.write_batch, trigger)
 
 
 def count_changes(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Rows (batch_no, key) for every arrival batch that changed a key, with its running total."""
-    per_batch = run.store("changes", ["batch_no", *DAY_KEYS]).summed(spark, "clicks")
-    running = F.sum("clicks").over(
-        Window.partitionBy(*DAY_KEYS).orderBy("batch_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return per_batch.select("batch_no", *DAY_KEYS, running.alias("click_count"))
+    return run.store("changes", ["batch_no", *DAY_KEYS]).latest(spark)
 
 
 def start_area_top3(raw: DataFrame, run: StreamRun, k: int = 3,
                     trigger: str | None = None) -> StreamingQuery:
     """Running clicks per (day, area, ad); after each batch the touched (day, area) rankings are rebuilt.
 
-    Totals are upserted first; then only the (day, area) groups that changed
-    are re-ranked from the stored totals, which equals re-ranking all
-    history, and their JSON rankings are upserted under key (day, area).
+    Spark's state holds the totals and hands on those that changed. Totals
+    only grow, so an ad enters a ranking only when its own total changed:
+    the last leaders and the changed totals give the same ranking as all
+    history. Leaders are at most ``k`` rows per day and area.
     """
-    totals = run.store("area_totals", ["date", "area", "ad_id"])
+    leaders = run.store("area_leaders", ["date", "area", "ad_id"])
     rankings = run.store("area_top3", ["date", "area"])
+    group = ["date", "area"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
-        totals.write_batch(batch, batch_id)
-        touched = batch.select("date", "area").distinct()
-        current = totals.latest(spark).join(touched, ["date", "area"], "left_semi")
-        ranked = top_n_per_group(
-            current, ["date", "area"], [F.col("click_count").desc(), F.col("ad_id").asc()], k
-        )
-        rankings.write_batch(ranking_json(ranked, ["date", "area"]), batch_id)
+        before = leaders.batch(batch.sparkSession, batch_id - 1, batch.schema)
+        totals = batch.unionByName(before).groupBy(*group, "ad_id").agg(F.max("click_count").alias("click_count"))
+        ranked = top_n_per_group(totals, group, [F.col("click_count").desc(), F.col("ad_id").asc()], k).persist()
+        leaders.write_batch(ranked.select(*batch.columns), batch_id)
+        touched = batch.select(*group).distinct()
+        rankings.write_batch(ranking_json(ranked.join(touched, group, "left_semi"), group), batch_id)
+        ranked.unpersist()
         batch.unpersist()
 
     counts = decoded(raw).groupBy("date", "area", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
@@ -194,22 +221,25 @@ def start_click_trend(raw: DataFrame, run: StreamRun, bucket_seconds: int = 10,
     The series of an ad holds its non-empty buckets inside ``[E - L, E)``,
     where ``E`` ends the bucket of the latest click seen so far, at most
     ``k`` of them, as one array per ad; an ad that has none left gets an empty array.
+    The window only moves on, so its buckets are those of the last window and
+    the changed ones.
     """
-    buckets = run.store("trend_buckets", ["ad_id", "bucket_start"])
+    recent_buckets = run.store("trend_buckets", ["ad_id", "bucket_start"])
     series = run.store("trend_series", ["ad_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        buckets.write_batch(batch, batch_id)
-        totals = buckets.latest(spark)
-        recent = _trend(totals, bucket_seconds, window_seconds, k).withColumn(
-            "point", F.struct("bucket_start", "click_count")
-        )
+        before = recent_buckets.batch(batch.sparkSession, batch_id - 1, batch.schema)
+        totals = batch.unionByName(before).groupBy("ad_id", "bucket_start").agg(F.max("click_count").alias("click_count"))
+        totals = totals.persist()
+        recent = _trend(totals, bucket_seconds, window_seconds, k)
+        recent_buckets.write_batch(recent, batch_id)
+        recent = recent.withColumn("point", F.struct("bucket_start", "click_count"))
         # collect_list leaves out the nulls of ads without a recent bucket.
         per_ad = totals.select("ad_id").distinct().join(recent, "ad_id", "left").groupBy("ad_id").agg(
             F.array_sort(F.collect_list("point")).alias("series")
         )
         series.write_batch(per_ad, batch_id)
+        totals.unpersist()
 
     counts = decoded(raw).groupBy(
         "ad_id", bucket_start(bucket_ms=bucket_seconds * 1000).alias("bucket_start")
@@ -226,8 +256,6 @@ def _trend(bucket_totals: DataFrame, bucket_seconds: int, window_seconds: int, k
     )
 
 
-def click_trend(spark: SparkSession, run: StreamRun, bucket_seconds: int = 10, window_seconds: int = 60,
-                k: int = 6) -> DataFrame:
+def click_trend(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The final trend: one row per (ad, bucket) of the latest published window."""
-    return _trend(run.store("trend_buckets", ["ad_id", "bucket_start"]).latest(spark),
-                  bucket_seconds, window_seconds, k)
+    return run.store("trend_buckets", ["ad_id", "bucket_start"]).last_batch(spark)
