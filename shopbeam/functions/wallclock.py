@@ -14,3 +14,9 @@ def wall_clock_start(t: Column, unit: str) -> Column:
     """
     minutes = {"hour": F.minute(t), "minute": F.lit(0)}[unit]
     return t - F.make_dt_interval(F.lit(0), F.lit(0), minutes, F.second(t))
+
+
+def wall_clock_ms(t: Column, zone: str = "UTC") -> Column:
+    """Epoch milliseconds of ``t``, a timestamp_ntz that clocks in ``zone`` showed, whatever the session's zone."""
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), t)
+    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), utc)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from shopbeam.functions.actions import id_tokens, item_ids, kind
 from shopbeam.functions.timerange import DEFAULT_END, DEFAULT_START, action_time, in_range
+from shopbeam.functions.wallclock import wall_clock_ms
 from shopbeam.operators.topk import top_n_per_group
 from shopbeam.sources.clicks import split_clicks
 
 MS_PER_HOUR = 3_600_000
+# Parts of the look-back of an order in which its last click is searched apart.
+SLOTS = 8
 
 
 def products_ordered_together(actions: DataFrame, n: int = 5) -> DataFrame:
@@ -104,32 +107,31 @@ def user_retention(actions: DataFrame) -> DataFrame:
 def ad_order_attribution(ads_log: DataFrame, actions: DataFrame, zone: str = "UTC", hours: int = 24) -> DataFrame:
     """Per ad: its clicks, and the orders whose user clicked it last in the ``hours`` before ordering.
 
-    Clicks and orders are dealt out by user and slot of ``hours``. An order's
-    last click lies in its own slot or the one before, so every order is also
-    listed with the earlier slot's clicks; the later of both answers wins.
-    Clicks are first reduced to one per user and millisecond.
+    Clicks and orders are dealt out by user and slot of an eighth of
+    ``hours``. An order is listed in every slot that its last click may lie in,
+    and the latest of the answers wins. So a bot user's clicks are spread over
+    many tasks. Only clicks of users with orders are dealt out, reduced to
+    one per user and millisecond.
     """
     span = hours * MS_PER_HOUR
+    step = span // SLOTS
     clicks = split_clicks(ads_log).select("user_id", "ad_id", "epoch_ms")
-    wall = action_time()
-    instant = F.to_utc_timestamp(wall.cast("string"), zone) if zone != "UTC" else F.to_timestamp_ltz(
-        F.concat(wall.cast("string"), F.lit("+00:00"))
-    )
     orders = (
         actions.where(kind() == "order")
-        .select("action_id", F.col("user_id").cast("string").alias("user_id"), F.unix_millis(instant).alias("ms"))
+        .select("action_id", F.col("user_id").cast("string").alias("user_id"), wall_clock_ms(action_time(), zone).alias("ms"))
         .where("ms is not null")
         .dropDuplicates(["action_id"])
     )
-    slot = F.floor(F.col("ms") / span)
+    slot = F.floor(F.col("ms") / step)
     marks = (
         clicks.where("epoch_ms is not null")
+        .join(orders.select("user_id").distinct(), "user_id", "left_semi")
         .groupBy("user_id", F.col("epoch_ms").alias("ms"))
         .agg(F.min("ad_id").alias("ad_id"))
         .select("user_id", "ms", slot.alias("slot"), F.lit(None).cast("bigint").alias("action_id"), "ad_id")
     )
     asked = orders.select(
-        "user_id", "ms", F.explode(F.array(slot, slot - 1)).alias("slot"), "action_id",
+        "user_id", "ms", F.explode(F.sequence(slot - SLOTS, slot)).alias("slot"), "action_id",
         F.lit(None).cast("string").alias("ad_id"),
     )
     # At equal times a click comes before the order that it may earn.

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopbeam.functions.actions import kind
 from shopbeam.functions.timerange import action_time
+from shopbeam.functions.wallclock import wall_clock_ms
 from shopbeam.sources.clicks import split_clicks
 from shopbeam.streaming.billing import CLICK_WATERMARK, in_time
 from shopbeam.streaming.clicks import StreamRun
@@ -46,12 +47,13 @@ def start_attribution(raw: DataFrame, actions: DataFrame, run: StreamRun, trigge
         F.col("user_id").alias("clicked_by"), "ad_id", F.col("event_time").alias("click_time"),
         _slot(F.unix_seconds("event_time")).alias("click_slot"),
     )
-    ordered_at = F.timestamp_seconds(F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t)"))
     seconds = F.unix_seconds("order_time")
     orders = (
         actions.where((kind() == "order") & filed_in_time())
-        .select("action_id", F.col("user_id").cast("string").alias("user_id"), action_time().alias("t"))
-        .select("action_id", "user_id", ordered_at.alias("order_time"))
+        .select(
+            "action_id", F.col("user_id").cast("string").alias("user_id"),
+            F.timestamp_millis(wall_clock_ms(action_time())).alias("order_time"),
+        )
         .withWatermark("order_time", ORDER_WATERMARK)
         .select("*", F.explode(F.sequence(_slot(seconds - HOURS * 3600), _slot(seconds))).alias("slot"))
     )

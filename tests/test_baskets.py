@@ -29,6 +29,18 @@ def _order(i, user, time, products="1,2"):
     return (i, "2026-03-04", user, "s", 1, time, None, -1, -1, "7", products, None, None, 1)
 
 
+@pytest.fixture
+def new_york_session(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_credits_do_not_depend_on_the_session_zone(spark, new_york_session):
+    test_order_goes_to_the_last_click_within_a_day(spark)
+
+
 def test_order_goes_to_the_last_click_within_a_day(spark):
     # Made-up clicks and orders of one user, times in New York, where 12:00 is 17:00 UTC.
     noon = int(dt.datetime(2026, 3, 4, 17, tzinfo=dt.timezone.utc).timestamp() * 1000)
