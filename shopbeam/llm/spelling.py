@@ -21,36 +21,38 @@ documents; other columns are ignored.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopbeam.llm.common import ASCII_UPPER, staged
+from shopbeam.llm.common import staged
 
-LETTERS = "A-Za-zÀ-ÿ"
-TO_LOWER = str.maketrans(ASCII_UPPER, ASCII_UPPER.lower())
+# Letters of words lie in A-Z, a-z and U+00C0 to U+00FF: one byte each in Latin-1. A-Z become a-z, all else a blank.
+_AS_WORDS = bytes(ord(chr(i).lower()) if i < 128 and chr(i).isalpha() else i if i >= 0xC0 else 32 for i in range(256))
 # A task hands on its counts when it holds so many words.
 HELD_WORDS = 500_000
 
 
+def letters(text: str) -> bytes:
+    """The text in Latin-1, a byte per character, with A-Z in lower case and blanks for all but letters."""
+    return text.encode("latin-1", "replace").translate(_AS_WORDS)
+
+
 def _counter(min_length: int):
     """Counts words in Arrow batches of texts; a word may come out several times."""
-    word = re.compile(f"[{LETTERS}]{{{min_length},}}")
-
     def rows(counts: Counter) -> pa.RecordBatch:
-        words = [w.translate(TO_LOWER) for w in counts]
         return pa.RecordBatch.from_pydict({
-            "word": pa.array(words, pa.string()), "n": pa.array(list(counts.values()), pa.int64())
+            "word": pa.array([w.decode("latin-1") for w in counts], pa.string()),
+            "n": pa.array(list(counts.values()), pa.int64()),
         })
 
     def count(batches):
         held: Counter = Counter()
         for batch in batches:
             for text in batch.column(0).drop_null().to_pylist():
-                held.update(word.findall(text))
+                held.update([w for w in letters(text).split() if len(w) >= min_length])
                 if len(held) > HELD_WORDS:
                     yield rows(held)
                     held = Counter()
@@ -66,7 +68,7 @@ def word_counts(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> Dat
 
 
 def _half(length: Column) -> Column:
-    return F.expr(f"{length} div 2") if isinstance(length, str) else F.floor(length / 2).cast("int")
+    return F.floor(length / 2).cast("int")
 
 
 def _node(backwards: str, spelling: Column) -> Column:
@@ -74,8 +76,19 @@ def _node(backwards: str, spelling: Column) -> Column:
     return F.xxhash64(F.col(backwards), spelling)
 
 
+# Lengths of this and more share a bit.
+_LONG = 62
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.least(number, F.lit(_LONG)).cast("int"))
+
+
 def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes on each word's path, and the edges: node, first, label, child.
+    """The nodes on each word's path, and the edges: node, first, label, child, left.
+
+    ``left`` has a bit for every number of characters that words still have
+    after the edge, so that walks which can't end there are not begun.
 
     Only the part of the trie that neighbours of some word can share is
     built: from just before the middle of each word.
@@ -91,13 +104,14 @@ def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     way = F.xxhash64(_next())
     nodes = (
         places.groupBy("node")
-        .agg(F.min(way).alias("least"), F.max(way).alias("most"), F.max(F.col("position") == length).alias("ends"))
-        .where("ends or least <> most")
-        .select("node")
+        .agg(F.min(way).alias("least"), F.max(way).alias("most"), F.bit_or(_bit(length - F.col("position"))).alias("left"))
+        # Bit 0: a word ends here.
+        .where("left & 1 = 1 or least <> most")
+        .select("node", "left")
     )
-    on_path = F.struct("position", "node")
+    on_path = F.struct("position", "node", "left")
     paths = (
-        places.join(nodes, "node", "left_semi")
+        places.join(nodes, "node")
         .groupBy("backwards", "spelling")
         .agg(F.array_sort(F.collect_list(on_path)).alias("path"))
     )
@@ -108,8 +122,9 @@ def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("step.a.node").alias("node"),
         F.expr("substring(spelling, step.a.position + 1, step.b.position - step.a.position)").alias("label"),
         F.col("step.b.node").alias("child"),
+        F.col("step.b.left").alias("left"),
     )
-    edges = steps.distinct().select("node", F.expr("left(label, 1)").alias("first"), "label", "child")
+    edges = steps.distinct().select("node", F.expr("left(label, 1)").alias("first"), "label", "child", "left")
     return paths, staged(edges, "trie-edges")
 
 
@@ -118,28 +133,33 @@ def _next() -> Column:
 
 
 def _edited(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    """Walks that have just used their edit, on an edge that leaves the word's own path."""
+    """Walks that have just used their edit, on an edge that leaves the word's own path.
+
+    Each pair is found from one side only: a character is inserted, never
+    deleted, and replaced by greater ones alone.
+    """
     own = paths.select("backwards", "spelling", F.explode("path").alias("at")).select(
-        "backwards", "spelling", "at.*"
-    ).where(F.col("position") >= _half(F.length("spelling")))
-    # Without its last character a word may already be another.
-    shortened = own.where(F.col("position") == F.length("spelling") - 1).select(
-        "backwards", "spelling", F.length("spelling").alias("position"), "node"
-    )
+        "backwards", "spelling", "at.position", "at.node", F.length("spelling").alias("length")
+    ).where(F.col("position") >= _half(F.col("length")))
     tail = F.expr("substring(label, 2)")
     here, after = F.expr("substring(spelling, position + 1)"), F.expr("substring(spelling, position + 2)")
     size = F.length("label")
-    replaced = F.when((here != "") & after.startswith(tail), F.col("position") + size)
-    inserted = F.when(here.startswith(tail), F.col("position") + size - 1)
-    deleted = F.when((here != "") & after.startswith(F.col("label")), F.col("position") + 1 + size)
-    met = own.join(edges, "node").where(
-        (F.col("first") != _next()) & (replaced.isNotNull() | inserted.isNotNull() | deleted.isNotNull())
+
+    def walk(position: Column, read: Column) -> Column:
+        """The new position, if some word ends as far from here as this one and the label was read."""
+        open_end = F.col("left").bitwiseAND(_bit(F.greatest(F.col("length") - position, F.lit(0)))) != 0
+        return F.when((position <= F.col("length")) & open_end & read, position)
+
+    replaced = F.when(F.col("first") > F.col("next"), walk(F.col("position") + size, after.startswith(tail)))
+    inserted = walk(F.col("position") + size - 1, here.startswith(tail))
+    met = own.withColumn("next", _next()).join(edges, "node").where(
+        (F.col("first") != F.col("next")) & (replaced.isNotNull() | inserted.isNotNull())
     )
     walks = met.select(
-        "backwards", "spelling", F.explode(F.array_compact(F.array(replaced, inserted, deleted))).alias("position"),
+        "backwards", "spelling", F.explode(F.array_compact(F.array(replaced, inserted))).alias("position"),
         F.col("child").alias("node"),
     )
-    return walks.unionByName(shortened).withColumn("edits", F.lit(1))
+    return walks.withColumn("edits", F.lit(1))
 
 
 def _further(walks: DataFrame, edges: DataFrame) -> DataFrame:
@@ -148,7 +168,7 @@ def _further(walks: DataFrame, edges: DataFrame) -> DataFrame:
     return (
         walks.where(F.col("position") < F.length("spelling"))
         .withColumn("first", _next())
-        .join(edges, ["node", "first"])
+        .join(edges.drop("left"), ["node", "first"])
         .where(rest.startswith(F.col("label")))
         .select("backwards", "spelling", (F.col("position") + F.length("label")).alias("position"), F.col("child").alias("node"), "edits")
     )
@@ -171,13 +191,16 @@ def neighbours(words: DataFrame) -> DataFrame:
     def forwards(column: str) -> Column:
         return F.when(F.col("backwards"), F.reverse(column)).otherwise(F.col(column))
 
-    return (
+    found = (
         pairs.join(ends, "node")
         # Also tells apart words whose nodes share a hash.
         .where(F.levenshtein("spelling", "other", 1) == 1)
         .select(forwards("spelling").alias("word"), forwards("other").alias("near"))
         .distinct()
     )
+    return found.select(F.explode(F.array(
+        F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"))
+    )).alias("pair")).select("pair.*")
 
 
 def _roots(forms: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def _near(a, b):
 
 
 def _expected(texts, min_length, times):
-    lower = [t.translate(spelling.TO_LOWER) for t in texts if t]
+    lower = ["".join(c.lower() if c < "a" else c for c in t) for t in texts if t]
     counts = Counter(w for t in lower for w in re.findall("[A-Za-zÀ-ÿ]+", t) if len(w) >= min_length)
     words = {w: n for w, n in counts.items() if n > 1}
     near = {w: [v for v in words if _near(w, v)] for w in words}
