@@ -84,11 +84,17 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.least(number, F.lit(_LONG)).cast("int"))
 
 
+def _way(character: Column) -> Column:
+    """The bit, of 64, for a character that follows a node; some share one."""
+    return F.pmod(F.xxhash64(character), F.lit(64)).cast("int")
+
+
 def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes on each word's path, and the edges: node, first, label, child, left.
+    """The nodes on each word's path, and the edges: node, first, label, child, left, ways.
 
     ``left`` has a bit for every number of characters that words still have
-    after the edge, so that walks which can't end there are not begun.
+    after the edge, ``ways`` one for the characters that follow it. So walks
+    that can't end or go on there are not begun.
 
     Only the part of the trie that neighbours of some word can share is
     built: from just before the middle of each word.
@@ -101,15 +107,20 @@ def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
         "*", F.explode(F.sequence(F.greatest(_half(length) - 1, F.lit(0)), length)).alias("position")
     ).select("*", _node("backwards", F.expr("left(spelling, position)")).alias("node"))
     # Characters are compared by their hashes: numbers are aggregated without sorting.
-    way = F.xxhash64(_next())
+    following = F.xxhash64(_next())
     nodes = (
         places.groupBy("node")
-        .agg(F.min(way).alias("least"), F.max(way).alias("most"), F.bit_or(_bit(length - F.col("position"))).alias("left"))
+        .agg(
+            F.min(following).alias("least"),
+            F.max(following).alias("most"),
+            F.bit_or(_bit(length - F.col("position"))).alias("left"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _way(_next()))).alias("ways"),
+        )
         # Bit 0: a word ends here.
         .where("left & 1 = 1 or least <> most")
-        .select("node", "left")
+        .select("node", "left", "ways")
     )
-    on_path = F.struct("position", "node", "left")
+    on_path = F.struct("position", "node", "left", "ways")
     paths = (
         places.join(nodes, "node")
         .groupBy("backwards", "spelling")
@@ -123,8 +134,9 @@ def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.expr("substring(spelling, step.a.position + 1, step.b.position - step.a.position)").alias("label"),
         F.col("step.b.node").alias("child"),
         F.col("step.b.left").alias("left"),
+        F.col("step.b.ways").alias("ways"),
     )
-    edges = steps.distinct().select("node", F.expr("left(label, 1)").alias("first"), "label", "child", "left")
+    edges = steps.distinct().select("node", F.expr("left(label, 1)").alias("first"), "label", "child", "left", "ways")
     return paths, staged(edges, "trie-edges")
 
 
@@ -146,9 +158,10 @@ def _edited(paths: DataFrame, edges: DataFrame) -> DataFrame:
     size = F.length("label")
 
     def walk(position: Column, read: Column) -> Column:
-        """The new position, if some word ends as far from here as this one and the label was read."""
+        """The new position, if the label was read and some word goes on from here as this one, for as long."""
         open_end = F.col("left").bitwiseAND(_bit(F.greatest(F.col("length") - position, F.lit(0)))) != 0
-        return F.when((position <= F.col("length")) & open_end & read, position)
+        goes_on = F.call_function("getbit", F.col("ways"), _way(F.substring("spelling", position + 1, F.lit(1)))) == 1
+        return F.when((position <= F.col("length")) & open_end & read & goes_on, position)
 
     replaced = F.when(F.col("first") > F.col("next"), walk(F.col("position") + size, after.startswith(tail)))
     inserted = walk(F.col("position") + size - 1, here.startswith(tail))
@@ -168,7 +181,7 @@ def _further(walks: DataFrame, edges: DataFrame) -> DataFrame:
     return (
         walks.where(F.col("position") < F.length("spelling"))
         .withColumn("first", _next())
-        .join(edges.drop("left"), ["node", "first"])
+        .join(edges.drop("left", "ways"), ["node", "first"])
         .where(rest.startswith(F.col("label")))
         .select("backwards", "spelling", (F.col("position") + F.length("label")).alias("position"), F.col("child").alias("node"), "edits")
     )
