@@ -69,8 +69,8 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(
         "item_id",
         word_array(exact, PLAIN_WORD).alias("_exact"),
-        # Hashed in lower case of all letters, as documents are.
-        word_array(F.lower("text"), PLAIN_WORD).alias("_words"),
+        # Hashed in upper case of all letters, as documents are.
+        word_array(F.upper("text"), PLAIN_WORD).alias("_words"),
     )
     items = _fingerprints(items.where(F.size("_words") > 0))
     n, w = F.size("_exact"), F.col("_exact")
@@ -84,8 +84,9 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
 
 def _long_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Places in documents whose fingerprint is that of an item: KEY, start, length of the run to compare."""
-    # Lower case of all letters serves for hashing only: texts equal in A-Z stay equal.
-    rows = docs.select(*KEY, word_array(F.lower("text"), PLAIN_WORD).alias("_words"))
+    # Upper case of all letters serves for hashing only: texts equal in A-Z stay equal. Lower case would not do,
+    # as it writes a Greek sigma by what follows it.
+    rows = docs.select(*KEY, word_array(F.upper("text"), PLAIN_WORD).alias("_words"))
     rows = _fingerprints(rows.where(F.size("_words") >= SPAN)).select(*KEY, "_least")
     m = F.col("_least")
     first = F.transform(m, lambda x, i: F.when((i % HASHES == 0) | (x != F.get(m, i - 1)), x))
@@ -96,14 +97,14 @@ def _long_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 def _short_hits(docs: DataFrame, windows: DataFrame, length: int) -> DataFrame:
     """Places in documents whose next ``length`` words have the hash of a short item."""
-    rows = docs.select(*KEY, word_array(F.lower("text"), PLAIN_WORD).alias("_words"))
+    rows = docs.select(*KEY, word_array(F.upper("text"), PLAIN_WORD).alias("_words"))
     w = F.col("_words")
 
     def code(i: Column) -> Column:
         return F.xxhash64(*[w[i + k] for k in range(length)])
 
     rows = rows.select(*KEY, F.posexplode(steps(F.size(w) - length + 1, code)).alias("start", "code"))
-    of_item = F.split(F.lower("window"), " ")
+    of_item = F.split(F.upper("window"), " ")
     wanted = windows.where(F.col("length") == length).select(F.xxhash64(*[of_item[k] for k in range(length)]).alias("code"))
     wanted = staged(wanted.distinct(), "benchmark-fingerprints")
     return rows.join(wanted, "code", "left_semi").select(*KEY, "start", F.lit(length).alias("length"))

@@ -287,3 +287,12 @@ def test_empty_tables(spark, docs, odd):
         assert job(none).count() == 0
     assert winnowing.contamination(none, bench).count() == 0
     assert site_style.main_texts(spark.read.parquet(f"{odd}/pages.parquet").limit(0)).count() == 0
+
+
+def test_words_match_whatever_stands_between_them(spark):
+    # Made-up words: lower case would end the first one in another letter before an apostrophe than before a blank.
+    rest = " c d e f g h i j"
+    docs = spark.createDataFrame([(1, "ΑΣ'Β" + rest), (2, "ας'Β" + rest)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "ΑΣ Β" + rest)], "item_id string, text string")
+    got = {r.doc_id: (r.n_hit, r.contaminated) for r in winnowing.contamination(docs, items).collect()}
+    assert got == {1: (10, True), 2: (0, False)}
