@@ -1,17 +1,23 @@
 """Main text of web pages by site style trees.
 
-The pages of a host are merged into one tree of styles: a branch is the path of
-tags and classes that leads to a block of text. A text that stands in its branch
-on many pages, such as a notice, tells little: its importance is the information of
-meeting it on a page that has the branch, and texts of low importance are cut from
-each page, inside articles too. Pages with the same content count once, and a page that consists
-mostly of repeated texts is a near copy of others and keeps its content whole, so
-copies survive. Text beside an article is no part of the content and counts for
-every page.
-
-Elements that HTML itself marks as page furniture go in any case. Elements whose class, id or role names furniture, and
-forms, go unless they enclose the page's main element or largest article or, on a
-page without articles, most of its text.
+The pages of a host are merged into one tree of styles: a node is the path of
+tags and classes that leads to an element. On each page a node has a layout, the
+styles of the blocks below it, and the texts below it. Its importance is the mean
+information of meeting these on a page that has the node: 1 if every page has
+others, 0 if all have the same. Branches of low importance, such as a notice that
+takes turns with others, are cut from each page. Text inside an article is not
+judged by its branch.
+
+A single text goes if it stands on more than half of the host's pages, inside
+articles too. Pages with the same content count once. What is cut in either way
+never exceeds half of a page's content: beyond that, the page is a near copy of
+others and keeps it, so copies survive.
+
+Elements that HTML itself marks as page furniture go in any case. So do elements
+whose class, id or role names adverts, notices, share buttons or reader comments,
+and no content beside them. Elements named as other furniture, and forms, go unless they enclose
+the page's main element or largest article, hold most of an article's text or, on
+a page without articles, most of the page's.
 
 Defined results for odd rows: a null, empty or text-free page gives an empty
 text; hosts with fewer than ``MIN_PAGES`` pages are judged by elements alone;
@@ -37,6 +43,8 @@ from shopbeam.llm.url_rules import with_address
 
 MIN_PAGES = 8
 LEAST_IMPORTANCE = 0.4
+# Code of the node that stands for the content of all of a host's pages.
+ROOT = 0
 
 FURNITURE = frozenset(
     "nav header footer aside script style noscript template head title button select textarea iframe "
@@ -51,6 +59,14 @@ NAMED = re.compile(
     r"replies|disqus|share|sharing|social|related|pagination|search|login|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Those of them that never name a part of the layout in which the content may lie.
+FOREIGN = re.compile(
+    r"[\s_-](?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notices?|newsletter|popup|modal|comments?|"
+    r"comment-list|replies|disqus|share|sharing|social)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
+# Names of the content itself, as in "entry-content comments-open".
+CONTENT = re.compile(r"\s(?:(?:entry|post|page|article|main)[_-])?(?:content|article|body|text|story)(?:$|[\s_-])", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
@@ -72,43 +88,60 @@ ARTICLE = frozenset(["article", "main"])
 
 
 class Element(NamedTuple):
-    """An open element: whether its text is cut, and its number if it may be furniture or is an article."""
+    """An open element: whether its text is cut or foreign, and its number if it may be furniture or is an article."""
 
     tag: str
     style: str
     cut: bool
+    foreign: bool
     doubt: int | None
     article: int | None
 
 
+class Block(NamedTuple):
+    """A block of text, with the styles of the elements around it from the outside in."""
+
+    path: tuple[str, ...]
+    article: bool
+    text: str
+
+
 class Blocks(HTMLParser):
-    """Collects a page's blocks of text outside page furniture: (branch, inside an article, text)."""
+    """Collects a page's blocks of text outside page furniture."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
         self.cut = 0
-        self.blocks: list[tuple[str, bool, str]] = []
+        self.blocks: list[Block] = []
         self.doubts: list[list[int]] = []
         self.parts: list[str] = []
         self.number = 0
-        # Characters of each doubtful element and article, and the doubtful elements around articles and main.
+        # Characters of each doubtful element and article without foreign ones, the article around each
+        # doubtful element, and the doubtful elements around articles and main.
         self.sizes: Counter[int] = Counter()
+        self.total = 0
+        self.inside: dict[int, int] = {}
         self.around: dict[int, list[int]] = {}
         self.around_main: set[int] = set()
 
     def _doubts(self) -> list[int]:
         return [e.doubt for e in self.open if e.doubt is not None]
 
+    def _articles(self) -> list[int]:
+        return [e.article for e in self.open if e.article is not None]
+
     def _flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            path = [e.style for e in self.open if e.tag not in INLINE]
-            self.blocks.append(("/".join(path), any(e.tag in ARTICLE for e in self.open), text))
+            path = tuple(e.style for e in self.open if e.tag not in INLINE)
+            self.blocks.append(Block(path, any(e.tag in ARTICLE for e in self.open), text))
             self.doubts.append(self._doubts())
-            for number in (*self.doubts[-1], *(e.article for e in self.open if e.article is not None)):
-                self.sizes[number] += len(text)
+            if not any(e.foreign for e in self.open):
+                self.total += len(text)
+                for number in (*self.doubts[-1], *self._articles()):
+                    self.sizes[number] += len(text)
 
     def _close(self, at: int) -> None:
         if any(e.tag not in INLINE or e.doubt is not None for e in self.open[at:]):
@@ -133,7 +166,9 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         given = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        named = bool(NAMED.search(" ".join(["", *(given.get(k, "") for k in ("class", "id", "role"))])))
+        names = " ".join(["", *(given.get(k, "") for k in ("class", "id", "role"))])
+        named = bool(NAMED.search(names))
+        foreign = named and bool(FOREIGN.search(names)) and not CONTENT.search(names)
         # An article may have a header of its own, with the headline.
         inside = tag == "header" and any(e.tag in ARTICLE for e in self.open)
         cut = (tag in FURNITURE and not inside) or "hidden" in given
@@ -147,7 +182,10 @@ class Blocks(HTMLParser):
         elif tag == "form" or (named and tag not in ("article", "main", "html", "body")):
             self._flush()
             doubt = self.number
-        self.open.append(Element(tag, f"{tag}.{given.get('class', '')}", cut, doubt, article))
+            if articles := self._articles():
+                self.inside[doubt] = articles[-1]
+        foreign = foreign and doubt is not None
+        self.open.append(Element(tag, f"{tag}.{given.get('class', '')}", cut, foreign, doubt, article))
         self.cut += cut
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -165,19 +203,19 @@ class Blocks(HTMLParser):
         if not self.cut:
             self.parts.append(data)
 
-    def kept(self) -> list[tuple[str, bool, str]]:
-        """The blocks without those of doubtful elements that do not enclose the page's content."""
+    def kept(self) -> list[Block]:
+        """The blocks without those of doubtful elements that do not hold the page's content."""
         articles = [a for a in self.around if self.sizes[a]]
         spared = set(self.around_main)
         if articles:
             spared.update(self.around[max(articles, key=self.sizes.__getitem__)])
+            spared.update(d for d, article in self.inside.items() if 2 * self.sizes[d] > self.sizes[article])
         else:
-            total = sum(len(text) for _, _, text in self.blocks)
-            spared.update(number for number, size in self.sizes.items() if 2 * size > total)
+            spared.update(number for number, size in self.sizes.items() if 2 * size > self.total)
         return [block for block, doubts in zip(self.blocks, self.doubts) if spared.issuperset(doubts)]
 
 
-def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
+def page_blocks(html: str | None) -> list[Block]:
     """The blocks of one page in page order."""
     parser = Blocks()
     parser.feed(html or "")
@@ -186,64 +224,89 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     return parser.kept()
 
 
-def coded(page: str, blocks: list[tuple[str, bool, str]]) -> list[tuple[bool, int, int, int]]:
-    """Per block: whether it is content, and codes of its branch, of its branch and text, and of the page it counts for."""
+def _code(*parts: str) -> int:
+    return xxhash.xxh64_intdigest("\0".join(parts)) >> 1
+
 
-    def code(*parts: str) -> int:
-        return xxhash.xxh64_intdigest("\0".join(parts)) >> 1
+def _nodes(block: Block) -> list[int]:
+    """Codes of the nodes above a block; none in an article, whose text is not judged by its branch."""
+    return [] if block.article else [_code("node", *block.path[:n]) for n in range(1, len(block.path) + 1)]
 
-    articles = any(article for _, article, _ in blocks)
-    copy = code("content", *(text for _, article, text in blocks if article or not articles))
-    rows = []
-    for branch, article, text in blocks:
-        content = article or not articles
-        branch = f"{content} {branch}"
-        rows.append((content, code(branch), code(branch, text), copy if content else code("page", page)))
-    return rows
 
+def _content(blocks: list[Block]) -> list[Block]:
+    """What articles hold or, on a page without them, everything."""
+    return [b for b in blocks if b.article] or blocks
 
-def _texts(pages: DataFrame) -> DataFrame:
-    """host, branch, text and page (as codes) of every block, and of every branch as a text of its own."""
+
+def tree_entries(page: str, blocks: list[Block]) -> set[tuple[int, int, int]]:
+    """What a page adds to its host's tree: (node, layout or text, page), as codes.
+
+    Each node also has an entry of its own code, which counts its pages. Node
+    ``ROOT`` has the texts of the content. Pages with the same content have one code.
+    """
+    content = _content(blocks)
+    copy = _code("content", *(b.text for b in content))
+    found = {(ROOT, entry, copy) for entry in (ROOT, *(_code("text", b.text) for b in content))} if content else set()
+    page_code = copy if content is blocks else _code("page", page)
+    layouts: dict[int, list[str]] = {}
+    for block in blocks:
+        for depth, node in enumerate(_nodes(block), 1):
+            found |= {(node, node, page_code), (node, _code("text", block.text), page_code)}
+            layouts.setdefault(node, []).extend(block.path[depth : depth + 1])
+    return found | {(node, _code("layout", *styles), page_code) for node, styles in layouts.items()}
+
+
+def _entries(pages: DataFrame) -> DataFrame:
+    """host, node, entry and page of everything that pages add to their hosts' trees."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = {
-                (host, branch, text, page)
+                (host, *entry)
                 for number, host, url, html in zip(b["page_id"], b["host"], b["url"], b["html"])
-                for _, branch, code, page in coded(f"{number} {url}", page_blocks(html))
-                for text in (branch, code)
+                for entry in tree_entries(f"{number} {url}", page_blocks(html))
             }
-            yield pd.DataFrame(list(rows), columns=["host", "branch", "content", "page"])
+            yield pd.DataFrame(list(rows), columns=["host", "node", "entry", "page"])
+
+    return pages.select("page_id", "host", "url", "html").mapInPandas(run, "host string, node long, entry long, page long")
 
-    return pages.select("page_id", "host", "url", "html").mapInPandas(run, "host string, branch long, content long, page long")
 
+def weak_parts(pages: DataFrame) -> DataFrame:
+    """Per host, the codes of the branches that tell little and of the texts on most pages, as ``weak``.
 
-def weak_texts(pages: DataFrame) -> DataFrame:
-    """Per host, the codes of the texts in its style tree that tell little, as ``weak``."""
-    seen = _texts(pages.where("host <> ''")).distinct()
-    seen = staged(seen.groupBy("host", "branch", "content").agg(F.count("*").alias("n")), "page-texts")
-    tree = seen.where("content = branch").select("host", "branch", F.col("n").alias("pages")).where(F.col("pages") >= MIN_PAGES)
-    # 1 for a text that stands on one page, 0 for one on every page that has the branch.
-    importance = 1 - F.log("n") / F.log("pages")
-    weak = seen.where("n > 1 and content <> branch").join(tree, ["host", "branch"]).where(importance < LEAST_IMPORTANCE)
-    return weak.groupBy("host").agg(F.collect_set("content").alias("weak"))
+    There are at most twice as many such texts as a page has, however many pages there are.
+    """
+    seen = _entries(pages.where("host <> ''")).distinct()
+    seen = staged(seen.groupBy("host", "node", "entry").agg(F.count("*").alias("n")), "page-tree")
+    itself = F.col("entry") == F.col("node")
+    told = F.when(~itself, F.col("n"))
+    nodes = seen.where(F.col("node") != ROOT).groupBy("host", "node").agg(
+        F.max(F.when(itself, F.col("n"))).alias("pages"), F.sum(told).alias("all"), F.sum(told * F.log("n")).alias("known")
+    )
+    importance = 1 - F.col("known") / F.col("all") / F.log("pages")
+    branches = nodes.where(F.col("pages") >= MIN_PAGES).where(importance < LEAST_IMPORTANCE).select("host", F.col("node").alias("weak"))
+    content = seen.where(F.col("node") == ROOT).where(2 * F.col("n") > MIN_PAGES)
+    hosts = content.where(itself & (F.col("n") >= MIN_PAGES)).select("host", F.col("n").alias("pages"))
+    texts = content.where(~itself).join(hosts, "host").where("2 * n > pages").select("host", F.col("entry").alias("weak"))
+    return branches.union(texts).groupBy("host").agg(F.collect_set("weak").alias("weak"))
 
 
 def main_text(html: str | None, weak: frozenset[int]) -> str:
-    """The page's text without ``weak`` ones, unless these are most of its content."""
+    """The page's text without ``weak`` branches and texts, unless either are most of its content."""
     blocks = page_blocks(html)
-    if not weak:
-        return " ".join(text for _, _, text in blocks)
-    rows = [(content, code in weak, text) for (content, _, code, _), (_, _, text) in zip(coded("", blocks), blocks)]
-    size = sum(len(text) for content, _, text in rows if content)
-    copied = 2 * sum(len(text) for content, repeated, text in rows if content and repeated) > size
-    return " ".join(text for content, repeated, text in rows if not repeated or (content and copied))
+    for codes in (_nodes, lambda block: [_code("text", block.text)]) if weak else ():
+        content = _content(blocks)
+        cut = {id(b) for b in blocks if not weak.isdisjoint(codes(b))}
+        if 2 * sum(len(b.text) for b in content if id(b) in cut) > sum(len(b.text) for b in content):
+            cut -= {id(b) for b in content}
+        blocks = [b for b in blocks if id(b) not in cut]
+    return " ".join(b.text for b in blocks)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text (its main text) and n_chars (code points)."""
     rows = with_address(pages.select("page_id", "url", "html")).drop("path")
-    weak = staged(weak_texts(rows), "weak-texts")
+    weak = staged(weak_parts(rows), "weak-parts")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -256,6 +257,10 @@ def test_main_text_of_made_up_pages(spark):
         "<title>T</title><p>Text",
         "<head><title>T</title>Text",
         "<article>Text <span class='share'>Share</span></article>",
+        "<article><div class='entry-content comments-open'>Text</div></article>",
+        "<article><div class='content ad-free'>Text</div><div class='ad'>Much longer advert</div></article>",
+        "<article><div class='header-text'>Text</div><div class='comments'>Much longer comment</div></article>",
+        "<div class='post'>Text</div><div class='comments'><p>Much longer comment</p><article>Reply</article></div>",
     ],
 )
 def test_names_and_open_heads_leave_the_content(html):
@@ -280,6 +285,41 @@ def test_copies_keep_their_text_and_repeated_notices_go(spark):
         assert near or "rights" not in r["text"]
 
 
+def test_repeated_branches_and_texts_match_a_plain_tree(spark):
+    # Made-up hosts of several sizes: notices that take turns, teasers of their own, and a paragraph on a third
+    # of all articles and one on most.
+    def page(host, i):
+        shared = "<p>On a third</p>" * (i % 3 == 0) + "<p>On most</p>" * (i % 5 > 0)
+        return (
+            f"<div class='strip'><i>Notice {i % 2}</i></div><div class='teaser'><p>Teaser {i}</p><p>{host}</p></div>"
+            f"<article><p>First words of page {i}</p>{shared}<p>Last words of page {i}</p></article>"
+        )
+
+    sizes = {"a.example": 7, "b.example": 40, "c.example": 400}
+    rows = [(i, f"http://{host}/{i}", page(host, i)) for host, size in sizes.items() for i in range(size)]
+    got = {(r.url, r.text) for r in site_style.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+    def importance(values, pages):
+        counts = Counter(values)
+        return sum(1 - math.log(counts[v]) / math.log(pages) for v in values) / len(values)
+
+    want = set()
+    for host, size in sizes.items():
+        judged = size >= site_style.MIN_PAGES
+        # A layout per page and the texts of each node; the layouts are all alike.
+        strip = [f"Notice {i % 2}" for i in range(size)] + ["layout"] * size
+        teaser = [t for i in range(size) for t in (f"Teaser {i}", host)] + ["layout"] * size
+        line = [host] * size + [f"Teaser {i}" for i in range(size)] + ["layout"] * size
+        low = [judged and importance(v, size) < site_style.LEAST_IMPORTANCE for v in (strip, teaser, line)]
+        for i in range(size):
+            parts = [] if low[0] else [f"Notice {i % 2}"]
+            parts += [] if low[1] or low[2] else [f"Teaser {i}", host]
+            parts += [f"First words of page {i}"] + ["On a third"] * (i % 3 == 0)
+            parts += ["On most"] * (i % 5 > 0 and not judged) + [f"Last words of page {i}"]
+            want.add((f"http://{host}/{i}", " ".join(parts)))
+    assert got == want
+
+
 def test_empty_tables(spark, docs, odd):
     none = docs.limit(0)
     bench = spark.read.parquet(f"{odd}/benchmark.parquet")
