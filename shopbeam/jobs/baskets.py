@@ -1,4 +1,4 @@
-"""Jobs on shopping behaviour: product pairs, funnels, retention and ad attribution."""
+"""Jobs on shopping behaviour: product pairs, funnels, retention, recommendations and ad attribution."""
 
 from __future__ import annotations
 
@@ -21,5 +21,9 @@ def user_retention(spark: SparkSession, folder: str) -> DataFrame:
     return B.user_retention(read_actions(spark, folder))
 
 
+def user_product_recommendations(spark: SparkSession, folder: str, neighbours: int = 20, n: int = 10) -> DataFrame:
+    return B.user_product_recommendations(read_actions(spark, folder), neighbours, n)
+
+
 def ad_order_attribution(spark: SparkSession, folder: str, zone: str = "UTC", hours: int = 24) -> DataFrame:
     return B.ad_order_attribution(read_ads_log(spark, folder), read_actions(spark, folder), zone, hours)

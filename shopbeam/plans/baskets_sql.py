@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for shopping behaviour, with default parameters.
 
-Range 2026-03-03 to 2026-03-08, five partners per product, clicks of the last
-24 hours, times in UTC. Views are named after the tables.
+Range 2026-03-03 to 2026-03-08, five partners per product, ten recommendations
+from 20 neighbours, clicks of the last 24 hours, times in UTC. Views are named
+after the tables.
 """
 
 _ORDERS = """orders_once AS (
@@ -56,6 +57,22 @@ SELECT first_day, CAST(date_diff('day', first_day, day) AS INTEGER) AS days_afte
        any_value(cohort_users) AS cohort_users, 100 * count(*) // any_value(cohort_users) AS retention_pct
 FROM days JOIN firsts USING (user_id) JOIN cohorts USING (first_day) GROUP BY 1, 2"""
 
+USER_PRODUCT_RECOMMENDATIONS_SQL = """WITH clicked AS (
+  SELECT DISTINCT user_id, click_product_id AS p FROM user_visit_action WHERE click_product_id <> -1
+), totals AS (SELECT p, count(*) AS n FROM clicked GROUP BY p), pairs AS (
+  SELECT a.p, b.p AS q, count(*) AS n FROM clicked a JOIN clicked b ON a.user_id = b.user_id AND a.p <> b.p GROUP BY 1, 2
+), likeness AS (
+  SELECT pairs.p, q, pairs.n / sqrt(CAST(x.n AS DOUBLE) * y.n) AS similarity
+  FROM pairs JOIN totals x ON x.p = pairs.p JOIN totals y ON y.p = q
+), near AS (
+  SELECT * FROM likeness QUALIFY row_number() OVER (PARTITION BY p ORDER BY round(similarity, 9) DESC, q) <= 20
+), scores AS (
+  SELECT user_id, q AS product_id, sum(similarity) AS score FROM clicked JOIN near USING (p)
+  WHERE NOT EXISTS (SELECT 1 FROM clicked c WHERE c.user_id = clicked.user_id AND c.p = q) GROUP BY 1, 2
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) AS INTEGER) AS rank
+FROM scores QUALIFY rank <= 10"""
+
 AD_ORDER_ATTRIBUTION_SQL = f"""WITH {_ORDERS}, fields AS (
   SELECT string_split(line, ' ') AS f FROM ads_log WHERE line IS NOT NULL
 ), clicks AS (

@@ -14,6 +14,7 @@ CASES = [
     (J.products_ordered_together, S.PRODUCTS_ORDERED_TOGETHER_SQL),
     (J.category_purchase_funnel, S.CATEGORY_PURCHASE_FUNNEL_SQL),
     (J.user_retention, S.USER_RETENTION_SQL),
+    (J.user_product_recommendations, S.USER_PRODUCT_RECOMMENDATIONS_SQL),
     (J.ad_order_attribution, S.AD_ORDER_ATTRIBUTION_SQL),
 ]
 
