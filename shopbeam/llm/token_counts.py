@@ -37,7 +37,7 @@ _RUN = f" [{_SPACE}]|[{_SPACE}] "
 _SIMPLE = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
 # Transitions and pieces that a worker remembers before it starts anew.
 REMEMBERED = 400_000
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 600_000
 
 
 class Transducer:
