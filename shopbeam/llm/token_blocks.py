@@ -19,6 +19,7 @@ import re
 import string
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +39,12 @@ REMEMBERED = 400_000
 # Texts tokenized at a time, and new pieces handed to the tokenizer at a time.
 TEXTS = 256
 ENCODED = 4096
-_WORD_END = re.compile(r"(?<=[A-Za-z])(?=[.,])")
+# Letters with and without accents, and signs other than the apostrophe, which begins short forms.
+LETTERS = string.ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7))
+SIGNS = string.punctuation.replace("'", "")
+_SIMPLE = re.compile(f"([{LETTERS}]*)([{re.escape(SIGNS)}]*)")
+# A letter and the comma or full stop after it.
+_WORD_END = r"([A-Za-z])([.,])"
 SCHEMA = (
     "shard int, start_in_shard long, doc_ids array<bigint>, doc_lengths array<bigint>, "
     "block_starts array<bigint>, blocks binary"
@@ -70,33 +76,48 @@ def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
 
 
 class PieceIds(dict):
-    """Token ids of the pieces between blanks, for tokenizers that never join text across them,
+    """Numbers of the pieces between blanks, and their token ids, for tokenizers that never join text across them,
     nor a letter with the comma or full stop after it."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
+        # The ids of all pieces in a row; piece n has those from _ends[n] to _ends[n + 1].
+        self._ids, self._ends = array("I"), array("q", [0])
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
-        # Where all that happens to letters is lower case, the model can read plain words itself.
-        letters = string.ascii_letters
-        lower = self._tokenizer.normalizer and self._tokenizer.normalizer.normalize_str(letters)
-        words = self._tokenizer.pre_tokenizer and self._tokenizer.pre_tokenizer.pre_tokenize_str(letters.lower())
-        self._reads_words = lower == letters.lower() and [w for w, _ in words or ()] == [lower]
+        # Where letters are only put in lower case and runs of them and of signs kept apart, the
+        # model can read simple pieces itself, in the symbols that stand for their bytes.
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        self._symbols, self._reads_words = {}, False
+        if normalizer and splitter:
+            low = LETTERS.lower()
+            self._symbols = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in low}
+            split = [w for w, _ in splitter.pre_tokenize_str(low + SIGNS)]
+            self._reads_words = normalizer.normalize_str(LETTERS) == low and split == [low.translate(self._symbols), SIGNS]
+
+    def _add(self, piece: str, ids: list[int]) -> None:
+        self[piece] = len(self)
+        self._ids.extend(ids)
+        self._ends.append(len(self._ids))
 
     def _learn(self, pieces: list[str]) -> None:
         """Adds the ids of new pieces."""
-        other = []
+        other, tokenize = [], self._model.tokenize
         for p in pieces:
-            if self._reads_words and p.isascii() and p.isalpha():
-                self[p] = np.array([t.id for t in self._model.tokenize(p.lower())], np.uint32)
+            simple = self._reads_words and _SIMPLE.fullmatch(p)
+            if simple:
+                word, signs = simple.groups()
+                word = word.lower()
+                tokens = tokenize(word if word.isascii() else word.translate(self._symbols))
+                self._add(p, [t.id for t in (tokens + tokenize(signs) if signs else tokens)])
             else:
                 other.append(p)
         for at in range(0, len(other), ENCODED):
             part = other[at : at + ENCODED]
             for p, e in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[p] = np.array(e.ids, np.uint32)
+                self._add(p, e.ids)
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """The ids of each text, closed by ``end``.
@@ -106,17 +127,18 @@ class PieceIds(dict):
         """
         if len(self) > REMEMBERED:
             self.clear()
-        words = pc.split_pattern(pa.array([_WORD_END.sub(" ", (t or "").replace("\n", " ")) for t in texts], pa.large_string()), " ")
+            self._ids, self._ends = array("I"), array("q", [0])
+        plain = pc.replace_substring(pc.fill_null(pa.array(texts, pa.large_string()), ""), "\n", " ")
+        words = pc.split_pattern(pc.replace_substring_regex(plain, _WORD_END, r"\1 \2"), " ")
         coded = words.flatten().dictionary_encode()
         pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn([p for p in pieces if p not in self])
-        known = [self[p] for p in pieces]
-        sizes = np.fromiter(map(len, known), np.int64, len(known))
-        first = np.cumsum(sizes) - sizes
-        places = coded.indices.to_numpy()
-        taken = sizes[places]
+        numbers = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
+        known = np.frombuffer(self._ends, np.int64)
+        first = known[numbers]
+        taken = known[numbers + 1] - first
         ends = np.concatenate(([0], np.cumsum(taken)))
-        ids = np.concatenate(known)[np.arange(ends[-1]) + np.repeat(first[places] - ends[:-1], taken)]
+        ids = np.frombuffer(self._ids, np.uint32)[np.arange(ends[-1]) + np.repeat(first - ends[:-1], taken)]
         bounds = ends[words.offsets.to_numpy()].tolist()
         return [np.append(ids[a:z], np.uint32(end)) for a, z in zip(bounds, bounds[1:])]
 
