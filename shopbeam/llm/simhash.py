@@ -4,14 +4,17 @@ A document's fingerprint takes the majority of each bit over the hashes of its
 word shingles. Fingerprints that differ in few bits are linked, and links are
 followed to components.
 
-Two fingerprints at most three bits apart agree in three of six bit blocks, so
-distinct fingerprints are grouped by every choice of three blocks. Each group
-is sorted by Gray rank, which puts similar bit patterns side by side, and
-indexed: a node holds the bits that all fingerprints below it share. Pairs of
-nodes descend together; a pair is dropped once its shared bits alone differ too
-much, and joined by one link once all of its bits cannot differ too much. A
-group that grows beyond ``BLOCK`` fingerprints is cut into blocks, and pairs of
-blocks go to separate tasks. Each task returns a forest of links, never all pairs.
+Two fingerprints at most three bits apart agree in three of six bit blocks. For
+every choice of three blocks, these are put in front and the fingerprints sorted
+by Gray rank, which puts similar bit patterns side by side. Ranges of that order go
+to separate tasks, each of which indexes its range: a node holds the bits that all
+fingerprints below it share. Pairs of nodes descend together; a pair is dropped
+once its shared bits differ in the blocks in front, or in more bits than allowed,
+and joined by one link once all of its bits cannot differ too much.
+
+More than ``BLOCK`` fingerprints that agree in the same three blocks are cut into
+parts, and pairs of parts are indexed in separate tasks. Each task returns a
+forest of links, never all pairs.
 
 Defined results for odd rows:
 
@@ -40,10 +43,14 @@ from shopbeam.llm.components import component_labels
 SEED = 42
 # Bit blocks of a fingerprint: start and width.
 BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
+# Every choice of three blocks.
+CHOICES = tuple(combinations(BLOCKS, 3))
 # Fingerprints of one group that a task compares with as many others.
 BLOCK = 2048
 FANOUT = 8
-# Rows that one call compares, over many small groups.
+# Fingerprints in one index, as far as those that agree in the blocks in front allow.
+RANGE = 32_768
+# Rows that one call compares, over several large groups.
 BATCH = 100_000
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -99,8 +106,9 @@ def gray_index(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return levels
 
 
-def close_links(left: np.ndarray, right: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links (positions in left, in right) that connect all codes within ``distance`` bits.
+def close_links(left: np.ndarray, right: np.ndarray, distance: int, equal: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Links (positions in left, in right) that connect all codes within ``distance`` bits
+    that agree in the bits of the mask ``equal``.
 
     Codes are Gray-sorted. Where all codes below two nodes must be within the
     distance, each is linked to the other node's first code only.
@@ -115,7 +123,10 @@ def close_links(left: np.ndarray, right: np.ndarray, distance: int) -> tuple[np.
             i, j = i[i <= j], j[i <= j]
         (mask_a, bits_a), (mask_b, bits_b) = a[level], b[level]
         shared = mask_a[i] & mask_b[j]
-        apart = np.bitwise_count((bits_a[i] ^ bits_b[j]) & shared)
+        differ = (bits_a[i] ^ bits_b[j]) & shared
+        agree = (differ & np.uint64(equal)) == 0
+        i, j, shared, differ = i[agree], j[agree], shared[agree], differ[agree]
+        apart = np.bitwise_count(differ)
         free = np.bitwise_count(~shared)
         i, j, sure = i[apart <= distance], j[apart <= distance], (apart + free)[apart <= distance] <= distance
         size = FANOUT**level
@@ -166,6 +177,25 @@ def forest(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         top = new
 
 
+def _moved(codes: np.ndarray, chosen: tuple[tuple[int, int], ...]) -> np.ndarray:
+    """``codes`` with the ``chosen`` bit blocks in front of the others."""
+    out = np.zeros_like(codes)
+    for start, width in (*chosen, *(b for b in BLOCKS if b not in chosen)):
+        out = (out << np.uint64(width)) | ((codes >> np.uint64(start)) & np.uint64((1 << width) - 1))
+    return out
+
+
+def _ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per fingerprint and choice of blocks: its Gray rank with these in front, and ``head``, the rank's part for them."""
+    for b in batches:
+        codes = b["fingerprint"].to_numpy(np.int64).view(np.uint64)
+        for number, chosen in enumerate(CHOICES):
+            # With the first bit turned, signed numbers keep the order of the ranks.
+            rank = (gray_rank(_moved(codes, chosen)) ^ np.uint64(1 << 63)).view(np.int64)
+            head = rank >> (64 - sum(width for _, width in chosen))
+            yield pd.DataFrame({"choice": np.int32(number), "head": head, "rank": rank, "fingerprint": b["fingerprint"]})
+
+
 def linked_fingerprints(codes: DataFrame, distance: int = 3) -> DataFrame:
     """Links (a, b) between distinct fingerprints that connect all pairs within ``distance`` bits.
 
@@ -174,20 +204,52 @@ def linked_fingerprints(codes: DataFrame, distance: int = 3) -> DataFrame:
     """
     if not 0 <= distance <= 3:
         raise ValueError("distance must be 0 to 3")
-    keys = []
-    for number, chosen in enumerate(combinations(BLOCKS, 3)):
-        mask = sum(((1 << width) - 1) << start for start, width in chosen)
-        mask = mask - (1 << 64) if mask >> 63 else mask
-        keys.append(F.struct(F.lit(number).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits")))
-    keyed = codes.select("fingerprint", F.explode(F.array(*keys)).alias("k")).select("k.*", "fingerprint")
-    sizes = keyed.groupBy("choice", "bits").agg(F.count("*").alias("n")).where("n > 1")
-    sizes = staged(sizes.withColumn("parts", F.ceil(F.col("n") / BLOCK).cast("int")), "fingerprint-groups")
-    rows = sizes.agg(F.sum(F.col("n") * F.col("parts"))).first()[0] or 0
-    members = keyed.join(sizes.drop("n"), ["choice", "bits"])
-    # A group of several blocks meets itself block by block: each row joins every pair with its block.
-    part = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    dealt = members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    group = F.xxhash64("choice", "bits", F.least("part", "other"), F.greatest("part", "other"))
+    ranked = codes.mapInPandas(_ranked, "choice int, head long, rank long, fingerprint long")
+    sizes = ranked.groupBy("choice", "head").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+    dense = staged(sizes, "large-fingerprint-groups")
+    ranges = ranked.join(dense, ["choice", "head"], "left_anti").repartitionByRange("choice", "head")
+    ranges = ranges.sortWithinPartitions("choice", "rank").select("choice", "head", "fingerprint")
+    links = ranges.mapInPandas(lambda batches: range_links(batches, distance), "a long, b long")
+    return links.unionByName(_dense_links(ranked.join(dense, ["choice", "head"]), dense, distance))
+
+
+def range_links(batches: Iterator[pd.DataFrame], distance: int) -> Iterator[pd.DataFrame]:
+    """Links within a range of Gray-sorted fingerprints, from an index over every ``RANGE`` of them.
+
+    An index ends where the blocks in front change, so none of their groups is cut.
+    """
+    held = pd.DataFrame({"choice": [], "head": [], "fingerprint": []}, dtype=np.int64)
+    for b in batches:
+        held = pd.concat([held, b], ignore_index=True)
+        while len(held) > RANGE + BLOCK:
+            choice, head = held["choice"].to_numpy(), held["head"].to_numpy()
+            new = np.flatnonzero((choice[1:] != choice[:-1]) | (head[1:] != head[:-1])) + 1
+            end = int(new[np.searchsorted(new, RANGE)])
+            yield _indexed(held[:end], distance)
+            held = held[end:]
+    yield _indexed(held, distance)
+
+
+def _indexed(rows: pd.DataFrame, distance: int) -> pd.DataFrame:
+    """Links between the ``rows`` of each choice of blocks."""
+    found = [np.zeros((2, 0), np.int64)]
+    for choice, part in rows.groupby("choice"):
+        codes = part["fingerprint"].to_numpy(np.int64).view(np.uint64)
+        front = sum(((1 << width) - 1) << start for start, width in CHOICES[int(choice)])
+        top = forest(len(codes), *close_links(codes, codes, distance, front))
+        tied = top != np.arange(len(codes))
+        found.append(np.stack((codes[tied], codes[top[tied]])).view(np.int64))
+    a, b = np.concatenate(found, axis=1)
+    return pd.DataFrame({"a": a, "b": b})
+
+
+def _dense_links(members: DataFrame, dense: DataFrame, distance: int) -> DataFrame:
+    """Links within groups of more than ``BLOCK`` fingerprints: each is cut into parts that meet pair by pair."""
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    rows = dense.agg(F.sum(F.col("n") * parts)).first()[0] or 0
+    part = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
+    dealt = members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    group = F.xxhash64("choice", "head", F.least("part", "other"), F.greatest("part", "other"))
     dealt = dealt.select(
         F.pmod(group, F.lit(rows // BATCH + 1)).alias("batch"),
         group.alias("group"),
@@ -199,30 +261,20 @@ def linked_fingerprints(codes: DataFrame, distance: int = 3) -> DataFrame:
 
 
 def batch_links(rows: pd.DataFrame, distance: int) -> pd.DataFrame:
-    """Links within each group of ``rows``; groups no larger than a node of the index are compared at once."""
-    codes = rows["fingerprint"].to_numpy(np.int64).view(np.uint64)
-    group = rows["group"].to_numpy(np.int64)
-    order = np.lexsort((gray_rank(codes), group))
-    codes, group = codes[order], group[order]
-    low, high = rows["low"].to_numpy(bool)[order], rows["high"].to_numpy(bool)[order]
-    starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-    sizes = np.diff(np.concatenate((starts, [len(codes)])))
-    small = np.repeat(sizes <= FANOUT, sizes)
-    found = []
-    for step in range(1, FANOUT):
-        near = small[step:] & (group[step:] == group[:-step]) & (np.bitwise_count(codes[step:] ^ codes[:-step]) <= distance)
-        found.append((codes[step:][near], codes[:-step][near]))
-    for at, size in zip(starts[sizes > FANOUT].tolist(), sizes[sizes > FANOUT].tolist()):
-        here = slice(at, at + size)
-        left = codes[here][low[here]]
-        right = left if (low & high)[here].all() else codes[here][~low[here]]
-        if len(left) and len(right):
-            i, j = close_links(left, right, distance)
-            both = left if left is right else np.concatenate((left, right))
-            top = forest(len(both), i, j if left is right else j + len(left))
-            tied = top != np.arange(len(both))
-            found.append((both[tied], both[top[tied]]))
-    a, b = (np.concatenate(x).view(np.int64) for x in zip(*found))
+    """Links between the two parts that meet in each group of ``rows``."""
+    found = [np.zeros((2, 0), np.int64)]
+    for _, group in rows.groupby("group"):
+        codes = group["fingerprint"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(gray_rank(codes))
+        codes, low, high = codes[order], group["low"].to_numpy(bool)[order], group["high"].to_numpy(bool)[order]
+        left = codes[low]
+        right = left if (low & high).all() else codes[~low]
+        i, j = close_links(left, right, distance) if len(left) and len(right) else (np.zeros(0, np.int64),) * 2
+        both = left if left is right else np.concatenate((left, right))
+        top = forest(len(both), i, j if left is right else j + len(left))
+        tied = top != np.arange(len(both))
+        found.append(np.stack((both[tied], both[top[tied]])).view(np.int64))
+    a, b = np.concatenate(found, axis=1)
     return pd.DataFrame({"a": a, "b": b})
 
 
