@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopbeam.functions.actions import id_tokens, item_ids, kind
 from shopbeam.functions.timerange import DEFAULT_END, DEFAULT_START, action_time, in_range
 from shopbeam.functions.wallclock import wall_clock_ms
+from shopbeam.operators.neighbours import cosine_neighbours, recommended_items
 from shopbeam.operators.topk import top_n_per_group
 from shopbeam.sinks.staging import staged
 from shopbeam.sources.clicks import split_clicks
@@ -105,58 +106,21 @@ def user_retention(actions: DataFrame) -> DataFrame:
     )
 
 
-def user_product_recommendations(
-    actions: DataFrame, neighbours: int = 20, n: int = 10, parts: int = 16
-) -> DataFrame:
+def user_product_recommendations(actions: DataFrame, neighbours: int = 20, n: int = 10) -> DataFrame:
     """For each user the ``n`` best products not clicked yet, by what users with the same clicks also clicked.
 
     Two products are as similar as the cosine of their sets of users. A product
     hands its similarity on to its ``neighbours`` closest others, and a user's
     score for a product sums what the clicked ones hand on to it.
-
-    A user has each product once, so lists are no longer than the catalog. For
-    counting pairs they are cut into ``parts`` by product, each of which meets the
-    user's whole list in a task of its own, where its pairs are pre-aggregated:
-    the busiest user is spread over many tasks.
     """
-    clicked = (
-        actions.where("click_product_id <> -1").select("user_id", F.col("click_product_id").alias("product_id")).distinct()
-    )
-    part = F.pmod(F.hash("product_id"), F.lit(parts))
-    lists = clicked.groupBy("user_id", part.alias("part")).agg(F.collect_list("product_id").alias("products"))
-    pairs = (
-        clicked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        .join(lists, ["user_id", "part"])
-        .select("product_id", F.explode("products").alias("other_id"))
-        .where("product_id <= other_id")
-        .groupBy("product_id", "other_id")
-        .agg(F.count(F.lit(1)).alias("users"))
-    )
-    pairs = staged(pairs, "product-pairs")
-    # A product's pair with itself counts all of its users.
-    totals = pairs.where("product_id = other_id").select("product_id", F.col("users").alias("all_users"))
-    others = totals.select(F.col("product_id").alias("other_id"), F.col("all_users").alias("other_users"))
-    similar = (
-        pairs.where("product_id <> other_id")
-        .join(totals, "product_id")
-        .join(others, "other_id")
-        .withColumn("similarity", F.col("users") / F.sqrt(F.col("all_users").cast("double") * F.col("other_users")))
-        .select("product_id", "other_id", "similarity")
+    clicked = actions.where("click_product_id <> -1").select(
+        F.col("user_id").alias("user"), F.col("click_product_id").alias("item")
     )
-    both = similar.union(similar.select("other_id", "product_id", "similarity"))
-    best = top_n_per_group(both, ["product_id"], [F.round("similarity", 9).desc(), F.col("other_id").asc()], neighbours)
-    handed = best.groupBy("product_id").agg(F.collect_list(F.struct("other_id", "similarity")).alias("handed"))
-    # The clicked product goes along without a similarity, which rules it out as a candidate.
-    itself = F.array(F.struct(F.col("product_id").alias("other_id"), F.lit(None).cast("double").alias("similarity")))
-    scores = (
-        clicked.join(handed, "product_id")
-        .select("user_id", F.inline(F.concat("handed", itself)))
-        .groupBy("user_id", F.col("other_id").alias("product_id"))
-        .agg(F.sum("similarity").alias("score"), F.max(F.col("similarity").isNull()).alias("clicked"))
-        .where("not clicked")
+    clicked = staged(clicked.distinct(), "product-clicks")
+    closest = staged(cosine_neighbours(clicked, neighbours), "product-neighbours")
+    return recommended_items(clicked, closest, n).select(
+        F.col("user").alias("user_id"), F.col("item").alias("product_id"), "score", "rank"
     )
-    ranked = top_n_per_group(scores, ["user_id"], [F.round("score", 9).desc(), F.col("product_id").asc()], n)
-    return ranked.select("user_id", "product_id", "score", "rank")
 
 
 def ad_order_attribution(ads_log: DataFrame, actions: DataFrame, zone: str = "UTC", hours: int = 24) -> DataFrame:
