@@ -17,7 +17,7 @@ from shopbeam.streaming.billing import start_unique_clicks
 from shopbeam.streaming.bursts import bursts, flagged_pairs, start_bursts
 from shopbeam.streaming.clicks import StreamRun
 from shopbeam.streaming.runner import run_to_end
-from shopbeam.streaming.visits import start_visits
+from shopbeam.streaming.visits import start_visits, visits
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -114,3 +114,15 @@ def test_state_is_dropped_and_flags_are_lifted(spark, tmp_path):
     run_to_end(start_bursts(logs()[0], run))
     assert {r.user_id for r in bursts(spark, run).collect()} == {"2", "6", "10"}
     assert [r.user_id for r in flagged_pairs(spark, run).collect()] == ["10"]
+
+
+def test_visits_of_many_users_are_kept_together(spark, tmp_path):
+    # Made-up actions: 6000 users act twice within the pause.
+    rows = [(user * 2 + i, "2026-03-02", user, "s", 1, f"2026-03-02 13:0{i}:00", None, -1, -1, None, None, None, None, 1)
+            for user in range(6000) for i in range(2)]
+    spark.createDataFrame(rows, SCHEMAS["user_visit_action"]).coalesce(1).write.parquet(f"{tmp_path}/actions")
+    run = StreamRun(str(tmp_path / "run"))
+    query = start_visits(read_actions_stream(spark, f"{tmp_path}/actions", False), run)
+    run_to_end(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2048
+    assert visits(spark, run).where("action_count = 2").count() == 6000
