@@ -1,10 +1,14 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopbeam.jobs import activity as JA
 from shopbeam.jobs import ads as J
 from shopbeam.plans import activity_sql as AS
+from shopbeam.plans import ads as A
 from shopbeam.plans import ads_sql as S
+from shopbeam.sources.tables import ADS_LOG
 from tests.compare import assert_same, duck, duck_rows
 
 CASES = [
@@ -151,3 +155,17 @@ def test_deciles_of_few_users(spark, users):
     sizes = [users // 10 + (k < users % 10) for k in range(10)]
     got = sorted((r.activity_rank, r.user_id, r.decile) for r in activity.user_activity_deciles(rows).collect())
     assert got == [(i + 1, i, d) for i, d in enumerate(d for d, n in enumerate(sizes, 1) for _ in range(n))]
+
+
+def test_a_longer_log_gives_the_cube_more_tasks(spark, monkeypatch):
+    # Made-up clicks: 50 users click two ads each.
+    log = spark.createDataFrame(
+        [(i, 0, dt.datetime(2026, 3, 4), f"1772625600000 north x {i % 50} {i % 4}") for i in range(100)], ADS_LOG
+    )
+    monkeypatch.setattr(A, "CUBE_TASK_CLICKS", 10, raising=False)
+    cube = A.ad_click_cube(log)
+    # Each task gets the clicks of some users and counts all mixes of them without another shuffle by user.
+    dealt = [line for line in cube._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hash" in line]
+    assert [", 11)" in line for line in dealt if "user_id" in line] == [True, False]
+    total = cube.where("date is null and area is null and city is null and ad_id is null").collect()
+    assert [(r.click_count, r.user_count) for r in total] == [(100, 50)]
